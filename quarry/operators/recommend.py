@@ -202,11 +202,12 @@ def cut_positions(df: DataFrame, order: Sequence[str], positions: Sequence[int],
     return out
 
 
-def key_at_most(order: Sequence[str], key: tuple | None) -> Column:
-    """Rows whose order key is <= ``key`` (all rows when key is None)."""
+def key_at_most(df: DataFrame, order: Sequence[str], key: tuple | None) -> Column:
+    """Rows of ``df`` whose order key is <= ``key`` (all rows when key is None)."""
     if key is None:
         return F.lit(True)
-    return F.struct(*[F.col(c) for c in order]) <= F.struct(*[F.lit(v) for v in key])
+    return F.struct(*[F.col(c) for c in order]) <= F.struct(
+        *[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order, key)])
 
 
 def attach_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
@@ -221,3 +222,35 @@ def with_catalog_flags(items: DataFrame, item: str, values: str, out_value: str
     grid = with_scalars(items.select(item, values), vocab)
     return grid.select(item, F.explode("__vocab").alias(out_value), values).select(
         item, out_value, F.array_contains(values, F.col(out_value)).cast("int").alias(out_flag))
+
+
+def recommend_hybrid(requests: DataFrame, factor_recs: DataFrame, popular: DataFrame, similar: DataFrame,
+                     known_users: DataFrame, known_items: DataFrame, n: int = 5) -> DataFrame:
+    """Answer recommendation requests by route.
+
+    ``requests`` is (request_id, kind 'user' or 'movie', id string).  A known
+    user gets its factor recommendations ('factors'); an unknown user the
+    popular list ('popular'); a known item its similar items, at most ``n``
+    by similar id ('similar'); an unknown item nothing.  ``factor_recs`` is
+    (user_id, rank, movie_id), ``popular`` (rank, movie_id), ``similar``
+    (movie_id, similar_id), ``known_users`` (user_id) and ``known_items``
+    (movie_id).
+    """
+    users = requests.where(F.col("kind") == "user").withColumn("user_id", F.col("id").cast("long"))
+    known = users.join(known_users, "user_id", "left_semi")
+    by_factors = known.join(factor_recs, "user_id", "inner").select(
+        "request_id", "rank", "movie_id", F.lit("factors").alias("source"))
+    unknown = users.join(known_users, "user_id", "left_anti")
+    top = popular.where(F.col("rank") <= n).agg(
+        F.array_sort(F.collect_list(F.struct("rank", "movie_id"))).alias("__top"))
+    by_popular = with_scalars(unknown.select("request_id"), top).select(
+        "request_id", F.inline("__top")).select("request_id", "rank", "movie_id", F.lit("popular").alias("source"))
+    items = (requests.where(F.col("kind") == "movie").withColumnRenamed("id", "movie_id")
+             .join(known_items, "movie_id", "left_semi"))
+    w = Window.partitionBy("request_id").orderBy(F.col("similar_id").asc())
+    by_similar = (items.join(similar, "movie_id", "inner")
+                  .withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+                  .select("request_id", "rank", F.col("similar_id").alias("movie_id"),
+                          F.lit("similar").alias("source")))
+    return by_factors.unionByName(by_popular).unionByName(by_similar).select(
+        F.col("request_id").cast("long"), F.col("rank").cast("int"), "movie_id", "source")

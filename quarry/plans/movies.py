@@ -333,3 +333,91 @@ SELECT recommender, CAST(COUNT(*) AS BIGINT) AS users, CAST(COUNT(*) FILTER (WHE
          AS undefined_pairs
 FROM agg GROUP BY recommender
 """
+
+
+# -- temporal split and latent factors ------------------------------------------------------
+
+SPLIT_ORDER = ["rating_ts", "user_id", "movie_id", "rating"]
+
+
+def temporal_split(events: DataFrame, train_share: float = 0.8, valid_share: float = 0.1) -> DataFrame:
+    """Label the earliest rows 'train' and the following rows 'valid'; later rows are left out.
+
+    Row counts are floor(share * n).  Only the two cut keys are located (by
+    bucketed counting, sorting just the bucket that holds each cut); every
+    row is then labelled by comparing its order key with the cuts.
+    """
+    n = events.count()
+    n_train = int(n * train_share)
+    n_valid = int(n * valid_share)
+    wanted = [p for p in (n_train - 1, n_train + n_valid - 1) if p >= 0]
+    cuts = dict(zip(wanted, rc.cut_positions(events, SPLIT_ORDER, wanted)))
+    key = F.struct(*[F.col(c) for c in SPLIT_ORDER])
+
+    def upto(pos: int) -> F.Column:
+        if pos < 0:
+            return F.lit(False)
+        return key <= F.struct(*[F.lit(v).cast(events.schema[c].dataType).alias(c)
+                                 for c, v in zip(SPLIT_ORDER, cuts[pos])])
+
+    label = F.when(upto(n_train - 1), F.lit("train")).when(upto(n_train + n_valid - 1), F.lit("valid"))
+    return events.withColumn("split", label).where(F.col("split").isNotNull())
+
+
+def ratings_temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest 80% of rating events for training, the next 10% for validation."""
+    return temporal_split(ratings(spark, root)).select("user_id", "movie_id", "rating", "rating_ts", "split")
+
+
+RATINGS_TEMPORAL_SPLIT_SQL = """
+WITH d AS (SELECT DISTINCT user_id, movie_id, rating, rating_ts FROM movie_ratings),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY rating_ts, user_id, movie_id, rating) AS rn, COUNT(*) OVER () AS n FROM d)
+SELECT user_id, movie_id, rating, rating_ts, CASE WHEN rn <= floor(0.8 * n) THEN 'train' ELSE 'valid' END AS split
+FROM r WHERE rn <= floor(0.8 * n) + floor(0.1 * n)
+"""
+
+
+FACTOR_RANK = 12
+FACTOR_REG = 0.1
+
+
+def train_and_score(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit factors on the training rows and score the validation rows.
+
+    Returns (validation rows with ``predicted``, training rows).  With
+    ``out_dir`` the fitted model is saved there.
+    """
+    from quarry.operators.factors import fit_factors, predict_ratings
+    split = ratings_temporal_split(spark, root).cache()
+    train = split.where(F.col("split") == "train")
+    valid = split.where(F.col("split") == "valid")
+    model = fit_factors(train, "user_id", "movie_id", "rating", rank=FACTOR_RANK, reg=FACTOR_REG)
+    if out_dir:
+        model.write().overwrite().save(f"{out_dir}/factors")
+    return predict_ratings(model, valid, "user_id", "movie_id", out="predicted"), train
+
+
+def rating_factor_model(spark: SparkSession, root: str) -> DataFrame:
+    """Latent factors (rank 12) trained on the earliest ratings, scored on the following ones.
+
+    Saves the model and the actual-by-predicted grid next to each other in a
+    fresh working folder and returns the error summary.
+    """
+    from quarry.operators.factors import evaluate_ratings, prediction_grid
+    from quarry.session import work_dir
+    out = work_dir(spark, "rating_factor_model")
+    scored, train = train_and_score(spark, root, out)
+    prediction_grid(scored, "rating", "predicted").write.mode("overwrite").parquet(f"{out}/grid")
+    return evaluate_ratings(scored, "user_id", "movie_id", "rating", "predicted",
+                            train.select("user_id").distinct(), train.select("movie_id").distinct())
+
+
+def factor_recommendations(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """For every trained user, the five unseen movies with the highest predicted rating."""
+    from quarry.operators.factors import fit_factors, recommend_unseen
+    events = ratings(spark, root).cache()
+    model = fit_factors(events, "user_id", "movie_id", "rating", rank=FACTOR_RANK, reg=FACTOR_REG)
+    seen = events.select("user_id", "movie_id").distinct()
+    recs = recommend_unseen(model, seen, "user_id", "movie_id", n=n)
+    ids = events.select("movie_id", F.col("movie_id").cast("long").cast("int").alias("__i")).distinct()
+    return recs.join(ids, "__i", "inner").select(F.col("user_id").cast("long"), "rank", "movie_id", "predicted")
