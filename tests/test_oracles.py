@@ -16,6 +16,10 @@ import quarry.plans
 from tests.oracle import assert_same
 
 
+# Modules whose small data sets miss a branch (the GDP files first appear at sf0.1).
+ALSO_AT_SF01 = {"indicators"}
+
+
 def _cases():
     out = []
     for mod in pkgutil.iter_modules(quarry.plans.__path__):
@@ -24,13 +28,14 @@ def _cases():
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(module, attr[: -len("_SQL")].lower(), None)
                 if callable(fn):
-                    out.append(pytest.param(fn, getattr(module, attr), id=f"{mod.name}.{fn.__name__}"))
+                    for dataset in ["sf0.01", "odd"] + (["sf0.1"] if mod.name in ALSO_AT_SF01 else []):
+                        out.append(pytest.param(fn, getattr(module, attr), dataset,
+                                                id=f"{dataset}-{mod.name}.{fn.__name__}"))
     return out
 
 
-@pytest.mark.parametrize("fn,sql", _cases())
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_matches_sql(spark, fn, sql, dataset, request):
+@pytest.mark.parametrize("fn,sql,dataset", _cases())
+def test_matches_sql(spark, fn, sql, dataset):
     from tests.conftest import data_root
     import os
     root = os.path.join(data_root(), dataset)
