@@ -60,10 +60,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def local_path(path: str) -> str:
+    """A local filesystem path for ``path`` ('file:' URIs are unwrapped; others are refused)."""
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+        return path
+    if "://" in path:
+        raise ValueError(f"{path} is not on the local filesystem")
+    return path
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
+    """A new, unique folder under the checkpoint root for one run of a job.
+
+    Local roots are returned as plain paths, so the same string works for
+    Spark and for Python file access; other filesystems keep their URI.
+    """
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/quarry/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    if path.startswith("file:") or path.startswith("/"):
+        path = local_path(path)
+        os.makedirs(path, exist_ok=True)
     return path
