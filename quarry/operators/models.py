@@ -75,16 +75,15 @@ def fit_features(train: DataFrame, string_cols: Sequence[str], numeric_cols: Seq
         stages.append(imputer)
         inputs += imputed
     if string_cols:
-        indexers = [StringIndexer(inputCol=c, outputCol=f"__idx_{c}", stringOrderType="alphabetAsc",
-                                  handleInvalid="keep").fit(data) for c in string_cols]
-        for m in indexers:
-            data = m.transform(data)
+        indexer = StringIndexer(inputCols=list(string_cols), outputCols=[f"__idx_{c}" for c in string_cols],
+                                stringOrderType="alphabetAsc", handleInvalid="keep").fit(data)
+        data = indexer.transform(data)
         encoder = OneHotEncoder(inputCols=[f"__idx_{c}" for c in string_cols],
                                 outputCols=[f"__vec_{c}" for c in string_cols], dropLast=False,
                                 handleInvalid="keep").fit(data)
-        stages += [*indexers, encoder]
-        for c, m in zip(string_cols, indexers):
-            levels = list(m.labelsArray[0])
+        stages += [indexer, encoder]
+        for c, labels in zip(string_cols, indexer.labelsArray):
+            levels = list(labels)
             if len(levels) < 2:
                 continue
             stages.append(VectorSlicer(inputCol=f"__vec_{c}", outputCol=f"__ind_{c}",

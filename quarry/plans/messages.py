@@ -154,3 +154,101 @@ SELECT message_id, 'tfidf:' || term AS feature, smooth AS value FROM tfidf WHERE
 UNION ALL
 SELECT message_id, 'verb' AS feature, 0.5 AS value FROM vb WHERE starts_with_verb
 """
+
+
+# -- classifiers -----------------------------------------------------------------------------------
+
+SEED = 42
+
+
+def labelled(spark: SparkSession, root: str) -> DataFrame:
+    """Confidently labelled messages with tokens, verb flag and a seeded 75/25 split."""
+    from quarry.operators.models import split_random
+    m = table(spark, root, "messages").where(F.col("category").isNotNull() & (F.col("category_confidence") == 1.0))
+    rows = m.select("message_id", "category", tx.message_tokens("text").alias("tokens"),
+                    tx.starts_with_verb("text", ACTION_VERBS).cast("double").alias("verb"))
+    return split_random(rows, "message_id", {"train": 0.75, "test": 0.25}, SEED)
+
+
+def message_features(train: DataFrame, vocab_size: int | None = None, max_df: float = 1.0, min_df: int = 2,
+                     with_verb: bool = True):
+    """Fit the feature pipeline on training rows: smooth TF-IDF over the training vocabulary (plus the
+    verb flag) and the label index.  Returns the fitted PipelineModel."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from quarry.operators.models import fit_smooth_tfidf, top_terms
+    vocab = top_terms(train, "tokens", size=vocab_size, max_df=max_df, min_df=min_df)
+    tfidf = fit_smooth_tfidf(train, "tokens", vocab, out="tfidf")
+    labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc",
+                           handleInvalid="keep").fit(train)
+    inputs = ["tfidf", "verb"] if with_verb else ["tfidf"]
+    return PipelineModel(stages=[*tfidf.stages, labels, VectorAssembler(inputCols=inputs, outputCol="features")])
+
+
+def _classify(spark: SparkSession, root: str, save: bool = False):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import IndexToString
+    rows = labelled(spark, root).cache()
+    train = rows.where(F.col("split") == "train")
+    feats = message_features(train)
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=12, seed=SEED)
+    fitted = rf.fit(feats.transform(train))
+    labels = feats.stages[-2].labels
+    model = PipelineModel(stages=[*feats.stages, fitted,
+                                  IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
+    if save:
+        from quarry.session import work_dir
+        model.write().overwrite().save(f"{work_dir(spark, 'message_classifier')}/model")
+    test = model.transform(rows.where(F.col("split") == "test"))
+    return test, rows
+
+
+def message_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Random forest of message category on smooth TF-IDF and the verb flag; per-class test quality."""
+    from quarry.operators.models import classification_report
+    test, _ = _classify(spark, root, save=True)
+    rep = classification_report(test, "category", "predicted")
+    return rep.select(F.col("class").alias("category"), "support", "precision", "recall", "f1")
+
+
+def message_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Actual against predicted category on test rows, every pair of classes included."""
+    from quarry.operators.models import confusion_matrix
+    test, rows = _classify(spark, root)
+    classes = rows.select("category").distinct()
+    return confusion_matrix(test, "category", "predicted", classes)
+
+
+def message_grid_search(spark: SparkSession, root: str) -> DataFrame:
+    """3-fold cross-validated macro F1 of four forest settings (trees x minimum rows per leaf)."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    from quarry.operators.models import MacroF1Evaluator, unit_hash
+    train = labelled(spark, root).where(F.col("split") == "train")
+    feats = message_features(train)
+    data = feats.transform(train).withColumn(
+        "fold", F.floor(unit_hash(F.col("message_id"), SEED + 1) * 3).cast("int")).cache()
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label", maxDepth=12, seed=SEED)
+    grid = (ParamGridBuilder().addGrid(rf.numTrees, [10, 50]).addGrid(rf.minInstancesPerNode, [1, 5]).build())
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), foldCol="fold",
+                        numFolds=3, parallelism=4, seed=SEED)
+    fitted = cv.fit(data)
+    rows = [(int(pm[rf.numTrees]), int(pm[rf.minInstancesPerNode]), float(m))
+            for pm, m in zip(grid, fitted.avgMetrics)]
+    best = max(rows, key=lambda r: (r[2], -r[0], r[1]))
+    data.unpersist()
+    return spark.createDataFrame([(t, leaf, f1, (t, leaf) == best[:2]) for t, leaf, f1 in rows],
+                                 "trees int, min_leaf int, f1 double, chosen boolean")
+
+
+def message_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian naive Bayes of category on smooth TF-IDF over the 1000-term training vocabulary."""
+    from pyspark.ml.classification import NaiveBayes
+    rows = labelled(spark, root).cache()
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    feats = message_features(train, vocab_size=1000, max_df=0.5, min_df=1, with_verb=False)
+    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian").fit(feats.transform(train))
+    pred = nb.transform(feats.transform(test))
+    acc = pred.agg(F.avg(F.when(F.col("label") == F.col("prediction"), 1.0).otherwise(0.0))).first()[0]
+    return spark.createDataFrame([(train.count(), test.count(), acc)], "n_train bigint, n_test bigint, accuracy double")

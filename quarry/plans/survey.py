@@ -356,3 +356,91 @@ def _numeric_columns_sql() -> str:
 
 
 SURVEY_NUMERIC_COLUMNS_SQL = _numeric_columns_sql()
+
+
+# -- salary models --------------------------------------------------------------------------------
+
+SALARY_STRINGS = ["professional", "program_hobby", "country", "employment_status", "formal_education",
+                  "major_undergrad", "home_remote", "company_size", "years_program", "gender", "bootcamp_outcome"]
+SALARY_NUMERIC = ["career_satisfaction", "job_satisfaction", "hours_per_week", "overflow_satisfaction"]
+SALARY_SEED = 42
+CUTOFFS = [5000, 3500, 2500, 1000, 100, 50, 30, 25]
+
+
+def _salary_split(spark: SparkSession, root: str) -> DataFrame:
+    from quarry.operators.models import split_random
+    rows = _survey(spark, root).where(F.col("salary").isNotNull())
+    return split_random(rows, "respondent", {"train": 0.7, "test": 0.3}, SALARY_SEED)
+
+
+def fit_salary(train: DataFrame, strings=SALARY_STRINGS, numeric=SALARY_NUMERIC):
+    """Features (means and levels from ``train``) and ordinary least squares with an intercept."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.regression import LinearRegression
+    from quarry.operators.models import fit_features
+    feats, names = fit_features(train, strings, numeric)
+    lr = LinearRegression(featuresCol="features", labelCol="salary", regParam=0.0, fitIntercept=True,
+                          solver="auto").fit(feats.transform(train))
+    return PipelineModel(stages=[*feats.stages, lr]), names
+
+
+def salary_model(spark: SparkSession, root: str) -> DataFrame:
+    """Linear salary model from the survey answers: train and held-out R-squared; the model is saved."""
+    from quarry.operators.models import r2_table
+    from quarry.session import work_dir
+    rows = _salary_split(spark, root).cache()
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    model, _ = fit_salary(train)
+    model.write().overwrite().save(f"{work_dir(spark, 'salary_model')}/model")
+    r2 = r2_table(model.transform(rows), "salary", "prediction", by=["split"]).collect()
+    got = {r["split"]: r for r in r2}
+    out = [(int(got["train"]["n"]) if "train" in got else 0, int(got["test"]["n"]) if "test" in got else 0,
+            got["train"]["r2"] if "train" in got else None, got["test"]["r2"] if "test" in got else None)]
+    return spark.createDataFrame(out, "n_train bigint, n_test bigint, r2_train double, r2_test double")
+
+
+def salary_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the salary model ranked by the absolute size of their coefficients."""
+    from quarry.operators.relational import top_k
+    train = _salary_split(spark, root).where(F.col("split") == "train")
+    model, names = fit_salary(train)
+    coefs = model.stages[-1].coefficients.toArray().tolist()
+    rows = spark.createDataFrame(list(zip(names, [float(c) for c in coefs])), "feature string, coef double")
+    rows = rows.withColumn("abs_coef", F.abs("coef"))
+    ranked = top_k(rows, [("abs_coef", "desc"), "feature"], k=len(names) or 1)
+    return ranked.select("feature", "coef", "abs_coef", "rank")
+
+
+def salary_feature_cutoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Refit the salary model keeping indicators whose training sum exceeds each cutoff; score each on a
+    validation split and choose the best (the larger cutoff on ties)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.feature import VectorSlicer
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.stat import Summarizer
+    from quarry.operators.models import fit_features, r2_table, split_random
+    train = _salary_split(spark, root).where(F.col("split") == "train")
+    parts = split_random(train, "respondent", {"fit": 0.8, "valid": 0.2}, SALARY_SEED + 1, out="part")
+    fit_rows = parts.where(F.col("part") == "fit")
+    feats, names = fit_features(fit_rows, SALARY_STRINGS, SALARY_NUMERIC)
+    data = feats.transform(parts).select("part", "salary", "features").cache()
+    sums = data.where(F.col("part") == "fit").agg(Summarizer.sum(F.col("features")).alias("s")).first()["s"]
+    sums = sums.toArray() if sums is not None else []
+    n_num = len(SALARY_NUMERIC)
+
+    def score(cutoff: int):
+        keep = list(range(n_num)) + [i for i in range(n_num, len(names)) if sums[i] > cutoff]
+        sliced = VectorSlicer(inputCol="features", outputCol="kept", indices=keep).transform(data)
+        lr = LinearRegression(featuresCol="kept", labelCol="salary", regParam=0.0, solver="auto").fit(
+            sliced.where(F.col("part") == "fit"))
+        r2 = r2_table(lr.transform(sliced.where(F.col("part") == "valid")), "salary", "prediction").first()
+        return (cutoff, len(keep), r2["r2"] if r2 else None)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(score, CUTOFFS))
+    valid = [r for r in results if r[2] is not None]
+    best = max(valid, key=lambda r: (r[2], r[0])) if valid else None
+    rows = [(c, n, r2, best is not None and c == best[0]) for c, n, r2 in results]
+    data.unpersist()
+    return spark.createDataFrame(rows, "cutoff int, features bigint, r2_validation double, chosen boolean")
