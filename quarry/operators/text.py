@@ -8,6 +8,7 @@ once per distinct token, and for HTML parsing of pages.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import pandas as pd
@@ -140,10 +141,10 @@ def split_sentences(docs: DataFrame, doc: str, text: str, abbreviations: Sequenc
     look-behind keeps the abbreviations together.  Pieces are trimmed, empty
     ones dropped, and numbered from 1 in text order.
     """
-    guards = "".join(f"(?<!\\b{a.replace('.', chr(92) + '.')}\\.)" for a in abbreviations)
+    guards = "".join(f"(?<!\\b{re.escape(a)})" for a in abbreviations)
     pattern = f"{guards}([.!?][\"'”’)\\]]*)(\\s+|$)"
-    marked = F.regexp_replace(F.col(text), pattern, "$1\u0001")
-    parts = F.filter(F.transform(F.split(marked, "\u0001"), lambda s: F.trim(s)), lambda s: s != "")
+    marked = F.regexp_replace(F.col(text), pattern, "$1\ue000")
+    parts = F.filter(F.transform(F.split(marked, "\ue000"), lambda s: F.trim(s)), lambda s: s != "")
     return docs.select(doc, F.posexplode(parts).alias("pos", "sentence")).select(
         doc, (F.col("pos") + 1).cast("int").alias("sentence_no"), "sentence")
 
@@ -209,3 +210,94 @@ def html_to_text(col: str | Column) -> Column:
     for ent, ch in ENTITIES:
         c = F.replace(c, F.lit(ent), F.lit(ch))
     return F.trim(F.regexp_replace(c, r"\s+", " "))
+
+
+def _page_parser():
+    """A small HTML walker (standard library) that collects visible text and repeated elements."""
+    from html.parser import HTMLParser
+
+    class Walker(HTMLParser):
+        SKIP = {"script", "style", "head", "title"}
+        BLOCK = {"p", "div", "li", "ul", "ol", "nav", "article", "section", "header", "footer", "br", "tr", "td",
+                 "th", "table", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "main", "aside"}
+
+        def __init__(self, record_tag: str, record_class: str | None, within: str | None):
+            super().__init__(convert_charrefs=True)
+            self.record_tag, self.record_class, self.within = record_tag, record_class, within
+            self.stack: list[str] = []
+            self.text: list[str] = []
+            self.title: list[str] = []
+            self.records: list[dict] = []
+            self.current: dict | None = None
+            self.depth = 0
+
+        def _gap(self, tag):
+            if tag in self.BLOCK:
+                self.text.append(" ")
+                if self.current is not None:
+                    self.current["text"].append(" ")
+
+        def handle_starttag(self, tag, attrs):
+            a = dict(attrs)
+            self._gap(tag)
+            self.stack.append(tag)
+            classes = (a.get("class") or "").split()
+            inside = self.within is None or self.within in self.stack[:-1]
+            if self.current is None and tag == self.record_tag and inside and (
+                    self.record_class is None or self.record_class in classes):
+                self.current = {"text": [], "href": None}
+                self.depth = len(self.stack)
+            if self.current is not None and tag == "a" and self.current["href"] is None:
+                self.current["href"] = a.get("href")
+
+        def handle_endtag(self, tag):
+            self._gap(tag)
+            if self.current is not None and len(self.stack) == self.depth and tag == self.record_tag:
+                self.records.append({"text": " ".join("".join(self.current["text"]).split()),
+                                     "href": self.current["href"]})
+                self.current = None
+            while self.stack:
+                if self.stack.pop() == tag:
+                    break
+
+        def handle_data(self, data):
+            if "title" in self.stack:
+                self.title.append(data)
+            if not (set(self.stack) & self.SKIP):
+                self.text.append(data)
+            if self.current is not None:
+                self.current["text"].append(data)
+
+    return Walker
+
+
+def extract_html(pages: DataFrame, id_col: str, html_col: str, record_tag: str = "li",
+                 record_class: str | None = None, within: str | None = None) -> DataFrame:
+    """Page text and one record per repeated element chosen by tag (and class, and enclosing tag).
+
+    Returns (id, record_no, kind, text, href): record 0 of a page is its
+    visible text (kind 'page', title in ``href``'s place is not used); records
+    1.. are the matched elements in document order (kind 'record') with their
+    text and first link.  Pages are parsed on the executors, a batch at a
+    time, with the standard-library HTML parser.
+    """
+    walker_cls = _page_parser()
+
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for pid, html in zip(pdf[id_col], pdf[html_col]):
+                w = walker_cls(record_tag, record_class, within)
+                try:
+                    w.feed(html or "")
+                    w.close()
+                except Exception:
+                    pass
+                text = " ".join("".join(w.text).split())
+                out.append((pid, 0, "page", text, " ".join("".join(w.title).split()) or None))
+                for i, r in enumerate(w.records, start=1):
+                    out.append((pid, i, "record", r["text"], r["href"]))
+            yield pd.DataFrame(out, columns=[id_col, "record_no", "kind", "text", "href"])
+
+    schema = f"{id_col} {pages.schema[id_col].dataType.simpleString()}, record_no int, kind string, text string, href string"
+    return pages.select(id_col, html_col).mapInPandas(parse, schema)
