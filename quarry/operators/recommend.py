@@ -103,13 +103,7 @@ def popular_order() -> list[Column]:
     return [F.col("avg_rating").desc(), F.col("n_ratings").desc(), F.col("last_ts").desc()]
 
 
-def neighbor_candidates(distances: DataFrame, likes: DataFrame, seen: DataFrame, n: int = 10) -> DataFrame:
-    """Up to ``n`` unseen items per user, liked by the nearest neighbours.
-
-    ``distances`` is (user_id, neighbor_id, distance) in both directions,
-    ``likes`` (user_id, item) and ``seen`` (user_id, item).  An item's
-    distance is that of the nearest neighbour liking it.
-    """
+def _top_candidates(distances: DataFrame, likes: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     cand = (distances.join(likes.withColumnRenamed("user_id", "neighbor_id"), on="neighbor_id", how="inner")
             .groupBy("user_id", "item").agg(F.min("distance").alias("distance")))
     cand = cand.join(seen, on=["user_id", "item"], how="left_anti")
@@ -117,6 +111,36 @@ def neighbor_candidates(distances: DataFrame, likes: DataFrame, seen: DataFrame,
     return cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
 
 
+def neighbor_candidates(distances: DataFrame, likes: DataFrame, seen: DataFrame, n: int = 10,
+                        band: int = 20) -> DataFrame:
+    """Up to ``n`` unseen items per user, liked by the nearest neighbours.
+
+    ``distances`` is (user_id, neighbor_id, distance) in both directions,
+    ``likes`` (user_id, item) and ``seen`` (user_id, item).  An item's
+    distance is that of the nearest neighbour liking it; ties go to the
+    smaller item.
+
+    Exact, in two passes.  The first pass joins only each user's ``band``
+    nearest neighbours.  A user is settled when it has fewer neighbours than
+    that, or when its n-th candidate is strictly nearer than its next
+    neighbour: farther neighbours can only offer larger distances.  Only the
+    unsettled users are joined with all of their neighbours.
+    """
+    # Both passes read the neighbour table; it is materialised once in the checkpoint folder.
+    distances = distances.checkpoint()
+    w = Window.partitionBy("user_id").orderBy(F.col("distance").asc(), F.col("neighbor_id").asc())
+    ranked = distances.withColumn("__nr", F.row_number().over(w)).where(F.col("__nr") <= band + 1)
+    near = ranked.where(F.col("__nr") <= band).drop("__nr")
+    bound = ranked.where(F.col("__nr") == band + 1).select("user_id", F.col("distance").alias("__bound"))
+    first = _top_candidates(near, likes, seen, n)
+    tail = first.where(F.col("rank") == n).select("user_id", F.col("distance").alias("__nth"))
+    status = bound.join(tail, "user_id", "left")
+    open_users = status.where(F.col("__nth").isNull() | (F.col("__nth") >= F.col("__bound"))).select("user_id")
+    settled = first.join(open_users, "user_id", "left_anti")
+    rest = _top_candidates(distances.join(open_users, "user_id", "left_semi"), likes, seen, n)
+    return settled.unionByName(rest)
+
+
 def similar_by_features(items: DataFrame, item: str, features: str, k: int = 10) -> DataFrame:
     """For each item, the other items sharing the most features (ties: the k smallest ids).
 
