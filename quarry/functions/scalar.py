@@ -123,3 +123,19 @@ def date_parts(col: str | Column) -> list[Column]:
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den, NULL when den is 0 or either is NULL."""
     return F.try_divide(_c(num), _c(den))
+
+
+def extract_title_year(col: str | Column) -> Column:
+    """Struct (name, year, century) from 'Title (1999)': the year is the final four-digit group in
+    parentheses; the name drops it; century is '19xx'.  Titles without one keep their name and NULLs."""
+    c = _c(col)
+    y = F.regexp_extract(c, r"\((\d{4})\)\z", 1)
+    year = F.when(y != "", y.cast("int"))
+    name = F.when(year.isNotNull(), F.regexp_replace(c, r" ?\(\d{4}\)\z", "")).otherwise(c)
+    century = F.when(year.isNotNull(), F.concat(F.substring(y, 1, 2), F.lit("xx")))
+    return F.struct(name.alias("name"), year.alias("year"), century.alias("century"))
+
+
+def derive_numeric(df, exprs: dict[str, Column]):
+    """Add derived numeric columns (ratios, differences, rounding) in one projection."""
+    return df.withColumns(exprs)

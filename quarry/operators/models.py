@@ -287,3 +287,37 @@ def nearest_neighbors(df: DataFrame, key: str, vec: str, k: int = 5, block_size:
     return (pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select(F.col("query").alias(key), "rank", F.col("neighbor").alias("neighbor_id"), "distance",
                     "manhattan"))
+
+
+def simple_regression(df: DataFrame, x: str, y: str, intercept: bool = True) -> DataFrame:
+    """One-feature least squares: n, slope, intercept and R^2.
+
+    Without an intercept the slope is sum(xy) / sum(x^2) and R^2 is
+    1 - SSE / sum(y^2), as MLlib reports it.
+    """
+    if intercept:
+        ok = F.var_pop(x) > 0
+        return df.agg(F.count(F.lit(1)).alias("n"), F.when(ok, F.regr_slope(y, x)).alias("slope"),
+                      F.when(ok, F.regr_intercept(y, x)).alias("intercept"), F.when(ok, F.regr_r2(y, x)).alias("r2"))
+    sums = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(x) * F.col(y)).alias("sxy"),
+                  F.sum(F.col(x) * F.col(x)).alias("sxx"), F.sum(F.col(y) * F.col(y)).alias("syy"))
+    slope = F.col("sxy") / F.col("sxx")
+    sse = F.col("syy") - 2 * slope * F.col("sxy") + slope * slope * F.col("sxx")
+    return sums.select("n", slope.alias("slope"), F.lit(0.0).alias("intercept"), (1 - sse / F.col("syy")).alias("r2"))
+
+
+def regression_metrics(df: DataFrame, y: str, pred: str) -> DataFrame:
+    """R^2, MSE and RMSE of predictions (rows with a prediction)."""
+    scored = df.where(F.col(pred).isNotNull() & F.col(y).isNotNull())
+    mse = F.avg(F.pow(F.col(y) - F.col(pred), 2))
+    return scored.agg(F.count(F.lit(1)).alias("n"), (1 - mse / F.var_pop(y)).alias("r2"), mse.alias("mse"),
+                      F.sqrt(mse).alias("rmse"))
+
+
+def classification_metrics(pred: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """Accuracy, macro precision, recall and F1, and balanced accuracy (mean recall)."""
+    rep = classification_report(pred, actual, predicted)
+    acc = pred.agg(accuracy(pred, actual, predicted).alias("accuracy"))
+    macro = rep.agg(F.avg("precision").alias("precision"), F.avg("recall").alias("recall"),
+                    F.avg("f1").alias("f1"), F.avg("recall").alias("balanced_accuracy"))
+    return with_scalars(acc, macro)

@@ -301,3 +301,13 @@ def extract_html(pages: DataFrame, id_col: str, html_col: str, record_tag: str =
 
     schema = f"{id_col} {pages.schema[id_col].dataType.simpleString()}, record_no int, kind string, text string, href string"
     return pages.select(id_col, html_col).mapInPandas(parse, schema)
+
+
+def bag_of_words(docs: DataFrame, doc: str, tokens: str, size: int | None = None, max_df: float = 1.0,
+                 skip_top: int = 0, binary: bool = False) -> DataFrame:
+    """(doc, term, count) over a vocabulary of the ``size`` most frequent terms (ties by term), skipping
+    terms in more than ``max_df`` of the documents and the ``skip_top`` most frequent; ``binary`` gives
+    presence (1) instead of counts."""
+    vocab = vocabulary(docs, doc, tokens, size=size or 2**31 - 1, max_df=max_df, skip_top=skip_top)
+    counts = term_counts(docs, doc, tokens).join(vocab.select("term"), "term", "left_semi")
+    return counts.select(doc, "term", (F.lit(1).cast("long") if binary else F.col("tf")).alias("count"))
