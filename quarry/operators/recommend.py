@@ -29,25 +29,33 @@ def best_rating(ratings: DataFrame, user: str = "user_id", item: str = "movie_id
 
 
 def member_pairs(df: DataFrame, group: str, member: str, values: Sequence[str] = (),
-                 chunk: int = 2048) -> DataFrame:
+                 chunk: int = 512) -> DataFrame:
     """All unordered pairs (a < b) of distinct members sharing a group, with their values.
 
     Returns (group, a, b, <value>_a..., <value>_b...).  ``df`` must hold one
     row per (group, member).  Groups larger than ``chunk`` are cut into
-    ceil(size / chunk) hash slices and each slice pair is joined separately.
+    ceil(size / chunk) hash slices; only slice pairs (i, j) with i <= j are
+    joined, so each row is replicated about slices / 2 times per side and
+    each unordered pair is produced exactly once.
     """
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__size"))
     rows = df.join(sizes, on=group, how="inner")
     slices = F.greatest(F.ceil(F.col("__size") / F.lit(chunk)), F.lit(1)).cast("int")
     rows = rows.withColumn("__slices", slices).withColumn(
         "__slice", F.pmod(F.xxhash64(F.col(member)), F.col("__slices")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("__slices") - 1))
-    left = rows.select(group, F.col("__slice").alias("__ls"), every.alias("__rs"),
-                       F.col(member).alias("a"), *[F.col(v).alias(f"{v}_a") for v in values])
-    right = rows.select(group, every.alias("__ls"), F.col("__slice").alias("__rs"),
-                        F.col(member).alias("b"), *[F.col(v).alias(f"{v}_b") for v in values])
-    pairs = left.join(right, on=[group, "__ls", "__rs"], how="inner").where(F.col("a") < F.col("b"))
-    return pairs.drop("__ls", "__rs")
+    later = F.explode(F.sequence(F.col("__slice"), F.col("__slices") - 1))
+    earlier = F.explode(F.sequence(F.lit(0), F.col("__slice")))
+    left = rows.select(group, F.col("__slice").alias("__ls"), later.alias("__rs"),
+                       F.col(member).alias("__m1"), *[F.col(v).alias(f"__{v}_1") for v in values])
+    right = rows.select(group, earlier.alias("__ls"), F.col("__slice").alias("__rs"),
+                        F.col(member).alias("__m2"), *[F.col(v).alias(f"__{v}_2") for v in values])
+    joined = left.join(right, on=[group, "__ls", "__rs"], how="inner").where(
+        (F.col("__ls") < F.col("__rs")) | (F.col("__m1") < F.col("__m2")))
+    first = F.col("__m1") < F.col("__m2")
+    return joined.select(
+        group, F.least("__m1", "__m2").alias("a"), F.greatest("__m1", "__m2").alias("b"),
+        *[F.when(first, F.col(f"__{v}_1")).otherwise(F.col(f"__{v}_2")).alias(f"{v}_a") for v in values],
+        *[F.when(first, F.col(f"__{v}_2")).otherwise(F.col(f"__{v}_1")).alias(f"{v}_b") for v in values])
 
 
 def active_members(df: DataFrame, member: str, min_groups: int) -> DataFrame:
@@ -57,7 +65,7 @@ def active_members(df: DataFrame, member: str, min_groups: int) -> DataFrame:
 
 
 def pair_overlap(pairs_input: DataFrame, user: str, item: str, min_common: int = 3,
-                 chunk: int = 2048) -> DataFrame:
+                 chunk: int = 512) -> DataFrame:
     """User pairs (user_a < user_b) with at least ``min_common`` items in common."""
     distinct = pairs_input.select(user, item).distinct()
     distinct = active_members(distinct, user, min_common)
@@ -67,7 +75,7 @@ def pair_overlap(pairs_input: DataFrame, user: str, item: str, min_common: int =
 
 
 def user_similarity(ratings: DataFrame, user: str, item: str, rating: str, min_common: int = 3,
-                    chunk: int = 2048) -> DataFrame:
+                    chunk: int = 512) -> DataFrame:
     """Pearson correlation and Euclidean distance of each user pair over co-rated items.
 
     ``ratings`` holds one rating per (user, item).  Sums are kept in integer

@@ -252,3 +252,15 @@ def message_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     pred = nb.transform(feats.transform(test))
     acc = pred.agg(F.avg(F.when(F.col("label") == F.col("prediction"), 1.0).otherwise(0.0))).first()[0]
     return spark.createDataFrame([(train.count(), test.count(), acc)], "n_train bigint, n_test bigint, accuracy double")
+
+
+def message_bag_of_words(spark: SparkSession, root: str) -> DataFrame:
+    """Presence (0/1 as count 1) of each vocabulary term per message, over the 1000-term vocabulary."""
+    return tx.bag_of_words(tokenized(spark, root), "message_id", "tokens", size=1000, max_df=0.5, binary=True)
+
+
+MESSAGE_BAG_OF_WORDS_SQL = f"""
+WITH v AS ({MESSAGE_VOCABULARY_SQL}), {_TOKENS_CTE},
+t AS (SELECT DISTINCT message_id, unnest(tokens) AS term FROM m)
+SELECT t.message_id, t.term, CAST(1 AS BIGINT) AS count FROM t JOIN v USING (term)
+"""

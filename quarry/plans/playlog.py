@@ -174,7 +174,7 @@ GROUP BY level
 """
 
 
-def daily_listeners_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def daily_listeners_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct listeners per UTC day (HyperLogLog++, relative sd ``rsd``).
 
     Repeats do not change a distinct count, so no de-duplication shuffle is
@@ -245,3 +245,41 @@ WHERE ts IS NOT NULL AND session_id IS NOT NULL AND page IS NOT NULL
   AND ts >= 946684800000 AND ts < 4102444800000
   AND user_id IS NOT NULL AND trim(user_id) <> ''
 """
+
+
+def listener_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per known user and session: songs played, first and last event time, and length in minutes."""
+    log = (table(spark, root, "play_log").where(_known_user())
+           .select("user_id", "session_id", "item_in_session", "ts", "page").dropDuplicates(EVENT_KEY))
+    return log.groupBy("user_id", "session_id").agg(
+        F.count(F.when(F.col("page") == "NextSong", 1)).alias("songs"), F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"), ((F.max("ts") - F.min("ts")) / 60000.0).alias("minutes"))
+
+
+LISTENER_SESSIONS_SQL = """
+SELECT user_id, session_id, CAST(COUNT(*) FILTER (WHERE page = 'NextSong') AS BIGINT) AS songs,
+       MIN(ts) AS first_ts, MAX(ts) AS last_ts, (MAX(ts) - MIN(ts)) / 60000.0 AS minutes
+FROM (SELECT DISTINCT user_id, session_id, item_in_session, ts, page FROM play_log
+      WHERE user_id IS NOT NULL AND user_id <> '')
+GROUP BY user_id, session_id
+"""
+
+
+def level_report(spark: SparkSession, root: str) -> DataFrame:
+    """Events, distinct users and songs per subscription level and authentication state, written in
+    SQL over a temporary view of the log."""
+    from quarry.operators.relational import sql_over_views
+    log = table(spark, root, "play_log").dropDuplicates(EVENT_KEY)
+    return sql_over_views(spark, """
+        SELECT level, auth, COUNT(*) AS events,
+               COUNT(DISTINCT CASE WHEN user_id <> '' THEN user_id END) AS users,
+               COUNT(CASE WHEN page = 'NextSong' THEN 1 END) AS songs
+        FROM quarry_play_log GROUP BY level, auth""", {"quarry_play_log": log})
+
+
+LEVEL_REPORT_SQL = """
+SELECT level, auth, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(DISTINCT CASE WHEN user_id <> '' THEN user_id END) AS BIGINT) AS users,
+       CAST(COUNT(CASE WHEN page = 'NextSong' THEN 1 END) AS BIGINT) AS songs
+FROM (SELECT DISTINCT * FROM play_log) GROUP BY level, auth
+"""
