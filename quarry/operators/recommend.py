@@ -203,19 +203,20 @@ def content_candidates(history: DataFrame, similar: DataFrame, n: int = 10) -> D
 
 
 def cut_positions(df: DataFrame, order: Sequence[str], positions: Sequence[int],
-                  buckets: int = 1024) -> list[tuple | None]:
+                  buckets: int = 1024, small: int = 2_000_000, depth: int = 4) -> list[tuple | None]:
     """The order keys found at the given 0-based positions of ``df`` sorted by ``order``.
 
     The first order column is cut at approximate quantiles into buckets; the
-    bucket totals (a short list) locate the bucket holding each position, and
-    only that bucket is sorted.  Positions beyond the data give None.
+    bucket totals (a short list) locate the bucket holding each position.  A
+    bucket of at most ``small`` rows is sorted to read the key; a larger one
+    is cut again the same way, so no step sorts more than a bounded slice.
+    Positions beyond the data give None.
     """
     from pyspark.ml.feature import Bucketizer
     lead = order[0]
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(lead).cast("double"), fractions, 10 * buckets)).first()[0] or []
-    splits = sorted(set(float(b) for b in bounds))
-    splits = [-math.inf, *splits, math.inf]
+    splits = [-math.inf, *sorted(set(float(b) for b in bounds)), math.inf]
     tagged = Bucketizer(splits=splits, inputCol="__lead", outputCol="__bucket").transform(
         df.withColumn("__lead", F.col(lead).cast("double")))
     totals = sorted((int(r[0]), int(r[1])) for r in tagged.groupBy("__bucket").count().collect())
@@ -225,9 +226,13 @@ def cut_positions(df: DataFrame, order: Sequence[str], positions: Sequence[int],
         found = None
         for bucket, count in totals:
             if pos < seen + count:
-                row = (tagged.where(F.col("__bucket") == bucket).select(*order)
-                       .orderBy(*[F.col(c).asc() for c in order]).offset(pos - seen).limit(1).first())
-                found = tuple(row) if row else None
+                part = tagged.where(F.col("__bucket") == bucket).select(*order)
+                span = part.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi")).first() if count > small else None
+                if depth > 0 and span is not None and span["lo"] != span["hi"]:
+                    found = cut_positions(part, order, [pos - seen], buckets, small, depth - 1)[0]
+                else:
+                    row = part.orderBy(*[F.col(c).asc() for c in order]).offset(pos - seen).limit(1).first()
+                    found = tuple(row) if row else None
                 break
             seen += count
         out.append(found)

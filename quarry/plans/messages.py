@@ -170,10 +170,14 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
     return split_random(rows, "message_id", {"train": 0.75, "test": 0.25}, SEED)
 
 
-def message_features(train: DataFrame, vocab_size: int | None = None, max_df: float = 1.0, min_df: int = 2,
+def message_features(train: DataFrame, vocab_size: int | None = 2 ** 18, max_df: float = 1.0, min_df: int = 2,
                      with_verb: bool = True):
     """Fit the feature pipeline on training rows: smooth TF-IDF over the training vocabulary (plus the
-    verb flag) and the label index.  Returns the fitted PipelineModel."""
+    verb flag) and the label index.  Returns the fitted PipelineModel.
+
+    The vocabulary is held by the fitted model, so it is capped at the
+    ``vocab_size`` most frequent training terms (MLlib's default size).
+    """
     from pyspark.ml import PipelineModel
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from quarry.operators.models import fit_smooth_tfidf, top_terms
