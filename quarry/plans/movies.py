@@ -120,7 +120,7 @@ def popular_movies(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     top = _popular(spark, root).orderBy(*order).limit(n)
     titles = table(spark, root, "movies").select("movie_id", "title")
     ranked = rc.attach_rank(top, order)
-    return (ranked.join(F.broadcast(ranked.select("movie_id")).join(titles, "movie_id"), "movie_id", "left")
+    return (ranked.join(titles, "movie_id", "left")
             .select("rank", "movie_id", "title", "avg_rating", "n_ratings", "last_ts"))
 
 
@@ -204,7 +204,10 @@ USER_SIMILARITY_SQL = f"WITH {_SIMILARITY_CTE} SELECT * FROM sim"
 
 def neighbor_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Per user, up to 10 unseen movies liked by the nearest users (Euclidean distance)."""
-    sim = _similarity(spark, root)
+    return _neighbor_recs(spark, root, _similarity(spark, root), n)
+
+
+def _neighbor_recs(spark: SparkSession, root: str, sim: DataFrame, n: int = 10) -> DataFrame:
     both = (sim.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("neighbor_id"),
                        F.col("euclidean").alias("distance"))
             .unionByName(sim.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("neighbor_id"),
@@ -286,10 +289,11 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, similar_id AS movie_id, source_id
 def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Users with a full (10), short or empty list from the neighbour and content recommenders."""
     users = table(spark, root, "movie_ratings").select("user_id").distinct()
+    sim = _similarity(spark, root).checkpoint()
     out = None
     for name, recs, undefined in (
-            ("neighbor", neighbor_recommendations(spark, root),
-             _similarity(spark, root).where(F.col("pearson").isNull()).agg(F.count(F.lit(1)).alias("u"))),
+            ("neighbor", _neighbor_recs(spark, root, sim),
+             sim.where(F.col("pearson").isNull()).agg(F.count(F.lit(1)).alias("u"))),
             ("content", content_recommendations(spark, root), None)):
         lengths = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("len"))
         per = users.join(lengths, "user_id", "left").select(F.coalesce("len", F.lit(0)).alias("len"))
