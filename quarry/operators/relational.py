@@ -1,6 +1,6 @@
 """Projections, filters, joins, set operations, sorts and top-k.
 
-Thin, explicit wrappers: each states the semantics the reference workflows
+Thin, explicit wrappers: each states the semantics data-cleaning workflows
 rely on (NULL handling, clashing names, tie-breaking) so that callers do not
 have to remember Spark's defaults.
 """

@@ -16,7 +16,7 @@ ABBR = ("Mr", "Mrs", "Ms", "Dr", "St", "e.g", "i.e")
 END = re.compile(r"[.!?][\"'”’)\]]*(?=\s|$)")
 
 
-def reference_sentences(text: str) -> list[str]:
+def scan_sentences(text: str) -> list[str]:
     """Scan for terminators one by one; skip those right after an abbreviation."""
     out, start = [], 0
     for m in END.finditer(text):
@@ -39,10 +39,10 @@ CASES = [
 ]
 
 
-def test_sentences_match_reference(spark):
+def test_sentences_match_plain_scan(spark):
     df = spark.createDataFrame(CASES, "doc_id long, text string")
     got = tx.split_sentences(df, "doc_id", "text").orderBy("doc_id", "sentence_no").collect()
-    want = [(d, i + 1, s) for d, t in CASES for i, s in enumerate(reference_sentences(t))]
+    want = [(d, i + 1, s) for d, t in CASES for i, s in enumerate(scan_sentences(t))]
     assert [(r.doc_id, r.sentence_no, r.sentence) for r in got] == want
 
 
@@ -50,7 +50,7 @@ def test_sentences_on_documents(spark):
     root = os.path.join(data_root(), "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     got = tx.split_sentences(docs, "doc_id", "text").groupBy("doc_id").agg(F.count("*").alias("n")).collect()
-    want = {r.doc_id: len(reference_sentences(r.text or "")) for r in docs.collect()}
+    want = {r.doc_id: len(scan_sentences(r.text or "")) for r in docs.collect()}
     assert {r.doc_id: r.n for r in got} == {k: v for k, v in want.items() if v}
 
 
