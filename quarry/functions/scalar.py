@@ -139,3 +139,17 @@ def extract_title_year(col: str | Column) -> Column:
 def derive_numeric(df, exprs: dict[str, Column]):
     """Add derived numeric columns (ratios, differences, rounding) in one projection."""
     return df.withColumns(exprs)
+
+
+MS_PER_HOUR = 3_600_000
+MS_PER_DAY = 86_400_000
+
+
+def utc_hour(epoch_ms: str | Column) -> Column:
+    """Hour of day (0..23) in UTC of an epoch-millisecond value, whatever the session time zone."""
+    return F.pmod(F.floor(_c(epoch_ms) / MS_PER_HOUR), F.lit(24)).cast("int")
+
+
+def utc_date(epoch_ms: str | Column) -> Column:
+    """UTC calendar date of an epoch-millisecond value, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_c(epoch_ms) / MS_PER_DAY).cast("int"))

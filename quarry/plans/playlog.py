@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.scalar import utc_date, utc_hour
 from quarry.operators.windows import actions_between_markers, event_phase
 from quarry.sources.tables import table
 
@@ -82,7 +83,7 @@ FROM d
 def hourly_song_plays(spark: SparkSession, root: str) -> DataFrame:
     """Number of songs played in each UTC hour of the day, guests included."""
     plays = _plays(spark, root)
-    return (plays.groupBy(F.hour(F.timestamp_millis("ts")).cast("int").alias("hour"))
+    return (plays.groupBy(utc_hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("plays")))
 
 
@@ -181,7 +182,7 @@ def daily_listeners_approx(spark: SparkSession, root: str, rsd: float = 0.01) ->
     needed; only fixed-size sketches leave each task.
     """
     log = table(spark, root, "play_log").where(_known_user() & (F.col("page") == "NextSong"))
-    return (log.groupBy(F.to_date(F.timestamp_millis("ts")).alias("day"))
+    return (log.groupBy(utc_date("ts").alias("day"))
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_est")))
 
 
@@ -206,7 +207,7 @@ def clean_play_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = (raw.where(valid & F.col("user_id").isNotNull() & (F.trim("user_id") != ""))
              .dropDuplicates(EVENT_KEY)
              .withColumn("event_time", F.timestamp_millis("ts"))
-             .withColumn("event_date", F.to_date("event_time"))
+             .withColumn("event_date", utc_date("ts"))
              .select(*PLAY_LOG_COLUMNS))
     return clean, rejects
 
