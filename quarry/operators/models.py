@@ -271,15 +271,22 @@ def nearest_neighbors(df: DataFrame, key: str, vec: str, k: int = 5, block_size:
         d2 = np.maximum(d2, 0.0)
         d2[qk[:, None] == ck[None, :]] = np.inf
         m = min(k, len(ck))
-        out = []
-        for i in range(len(qk)):
-            order = np.lexsort((ck, d2[i]))[:m]
-            order = order[np.isfinite(d2[i][order])]
-            diff = np.abs(qv[i][None, :] - cv[order])
-            out.append(pd.DataFrame({"query": qk[i], "neighbor": ck[order],
-                                     "distance": np.sqrt(((qv[i][None, :] - cv[order]) ** 2).sum(1)),
-                                     "manhattan": diff.sum(1)}))
-        return pd.concat(out) if out else pd.DataFrame({"query": [], "neighbor": [], "distance": [], "manhattan": []})
+        if m == 0:
+            return pd.DataFrame({"query": [], "neighbor": [], "distance": [], "manhattan": []})
+        # Candidates: everything within a small margin of each row's m-th smallest value, so ties and
+        # rounding of the expanded formula cannot drop a true neighbour; they are then ranked by the
+        # directly computed distance and the neighbour id.
+        kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
+        rows, cols = np.nonzero(d2 <= (kth + 1e-9 * np.maximum(kth, 1.0))[:, None])
+        diff = qv[rows] - cv[cols]
+        dist = np.sqrt((diff * diff).sum(1))
+        man = np.abs(diff).sum(1)
+        order = np.lexsort((ck[cols], dist, rows))
+        rows, cols, dist, man = rows[order], cols[order], dist[order], man[order]
+        first = np.searchsorted(rows, rows, side="left")
+        keep = (np.arange(len(rows)) - first < m) & np.isfinite(dist)
+        return pd.DataFrame({"query": qk[rows[keep]], "neighbor": ck[cols[keep]], "distance": dist[keep],
+                             "manhattan": man[keep]})
 
     pairs = queries.unionByName(cands).groupBy("qb", "cb").applyInPandas(
         best, "query long, neighbor long, distance double, manhattan double")
