@@ -82,7 +82,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
     """Classes from all word counts; only frequent words and sums per class reach the driver."""
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    head = sorted(((r.n, r.word.encode()) for r in counts.where(F.col("n") * HEAD > n_tokens).collect()), reverse=True)
+    frequent = counts.where(F.col("n") * HEAD > n_tokens).select("n", F.col("word").cast("binary")).toArrow()
+    head = sorted(zip(*(column.to_pylist() for column in frequent.columns)), reverse=True)
     own = {w for _, w in head[:OWN_CLASSES] if w != END}
     number = {w: i for i, (_, w) in enumerate(head)}
     classes = np.array([0 if w == END else i + 1 if w in own else ending_class(w) for i, (_, w) in enumerate(head)] + [-1], dtype=np.int64)
@@ -122,25 +123,29 @@ def count_pairs(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["pair", "n"])
 
     pairs = (texts.select(F.col(texts.columns[0]).cast("binary")).mapInArrow(count, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
     out = np.zeros(size * size)
-    out[pairs["pair"]] = pairs["n"]
+    out[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     return out.reshape(size, size)
 
 
-def train_log_bilinear(pairs: np.ndarray, width: int = 32, noise: int = 16, steps: int = 300, rate: float = 0.05, seed: int = 1) -> np.ndarray:
+def train_log_bilinear(pairs: np.ndarray, width: int = 32, noise: int = 16, steps: int = 300, rate: float = 0.05,
+                       prior: float = 30, seed: int = 1) -> np.ndarray:
     """Log-probability (base 10) of each class after each class.
 
     Score of class w after h: (vector of h, through a context matrix) . vector
     of w + bias of w.  Noise-contrastive estimation teaches the scores to tell
     each observed pair from ``noise`` classes drawn by frequency; both sums run
-    over the whole table, weighted by how often each pair occurs.  The scores
-    are then normalised over all classes.
+    over the whole table, weighted by how often each pair occurs.  Every
+    context gets ``prior`` further tokens spread by frequency, which keeps
+    seldom seen contexts close to it.  The scores are then normalised over all
+    classes.
     """
     size = len(pairs)
     r = np.random.default_rng(seed)
     after = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * size)
-    seen = (pairs / max(pairs.sum(), 1)).astype(np.float32)
+    pairs = pairs + prior * after
+    seen = (pairs / pairs.sum()).astype(np.float32)
     false = (noise * seen.sum(axis=1, keepdims=True) * after).astype(np.float32)
     offset = np.log(noise * after).astype(np.float32)
     weights = [r.normal(0, 0.1, (size, width)).astype(np.float32), np.eye(width, dtype=np.float32),
