@@ -178,7 +178,8 @@ def _searcher(shared: Broadcast) -> Callable[..., Column]:
         a = shared.value
         return pa.array([search_text(a, t, b) for t, b in zip(texts.to_pylist(), before.to_pylist())], before.type)
 
-    return F.arrow_udf(search, FOUND)
+    # Otherwise Spark runs the function once more for a filter on its result.
+    return F.arrow_udf(search, FOUND).asNondeterministic()
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:

@@ -145,6 +145,8 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names=["lang", "score"])
 
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    # Otherwise Spark runs the function once more for a filter on its result.
+    best = best.asNondeterministic()
     found = best("text") if model.languages else F.lit(None).cast("struct<lang:string,score:double>")
     return (docs.withColumn("lang_pred", found)
             .withColumn("lang_score", F.when(known, F.coalesce("lang_pred.score", F.lit(0.0))).otherwise(F.lit(0.0)))
