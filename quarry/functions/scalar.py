@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted string (doubled quotes inside) or an unquoted run without commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a double-quoted string (doubled quotes inside) or an unquoted run without
+# commas.  Possessive quantifiers let the quoted part have any length.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 # A plain or scientific-notation decimal number.
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -24,7 +25,7 @@ def _c(col: str | Column) -> Column:
 def csv_fields(line: str | Column) -> Column:
     """Split one CSV line into its fields, honouring quotes; quotes are removed and doubled
     quotes undone.  A leading byte-order mark is dropped."""
-    text = F.regexp_replace(_c(line), "^\ufeff", "")
+    text = F.concat(F.lit(","), F.regexp_replace(_c(line), "^\ufeff", ""))
     raw = F.regexp_extract_all(text, F.lit(CSV_FIELD), 1)
     return F.transform(raw, unquote)
 

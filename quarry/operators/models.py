@@ -175,12 +175,29 @@ def top_terms(train: DataFrame, tokens: str, size: int | None = None, max_df: fl
     return [r[0] for r in ordered.select("term").collect()]
 
 
+def lowest_rows(df: DataFrame, draw: F.Column, key: str, n: int, slices: int = 1024) -> DataFrame:
+    """The ``n`` rows with the lowest ``draw`` (between 0 and 1), ties by ``key``.
+
+    Counts per slice of the range tell in which slice the last row lies, so
+    only the rows of that slice are sorted.
+    """
+    drawn = df.withColumn("__draw", draw).withColumn("__slice", F.floor(F.col("__draw") * slices))
+    taken, cut = 0, slices + 1
+    for at, size in sorted(map(tuple, drawn.groupBy("__slice").count().collect())):
+        if taken + size > n:
+            cut = at
+            break
+        taken += size
+    last = drawn.where(F.col("__slice") == cut).orderBy("__draw", key).limit(n - taken)
+    return drawn.where(F.col("__slice") < cut).union(last).drop("__draw", "__slice")
+
+
 # -- imbalanced ensembles -------------------------------------------------------------------------------
 
 def fit_balanced_ensemble(train: DataFrame, features: str, label: str, bags: int = 10, seed: int = 42,
                           max_iter: int = 20, max_depth: int = 3, parallel: int = 4) -> list:
-    """Boosted trees on class-balanced samples: every positive row plus a seeded sample of negative
-    rows of the same expected size, one model per bag.
+    """Boosted trees on class-balanced samples: every positive row plus a seeded sample of exactly as
+    many negative rows (all, if there are fewer), one model per bag.
 
     Bags are independent, so their fits are submitted as concurrent Spark
     jobs from ``parallel`` driver threads.  ``train`` needs a ``__key``
@@ -192,11 +209,11 @@ def fit_balanced_ensemble(train: DataFrame, features: str, label: str, bags: int
     train = train.select("__key", features, label).cache()
     counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
     pos, neg = counts.get(1, 0), counts.get(0, 0)
-    frac = min(1.0, pos / neg) if neg else 1.0
+    positive, negative = train.where(F.col(label) == 1), train.where(F.col(label) == 0)
 
     def fit(b: int):
-        sample = train.where((F.col(label) == 1) | (
-            unit_hash(F.concat_ws(":", F.lit(b), F.col("__key")), seed) < frac))
+        draw = unit_hash(F.concat_ws(":", F.lit(b), F.col("__key")), seed)
+        sample = positive.union(lowest_rows(negative, draw, "__key", min(pos, neg)))
         gbt = GBTClassifier(featuresCol=features, labelCol=label, maxIter=max_iter, maxDepth=max_depth,
                             seed=seed + b)
         return gbt.fit(sample)

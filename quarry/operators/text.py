@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import with_scalars
@@ -137,14 +137,16 @@ def split_sentences(docs: DataFrame, doc: str, text: str, abbreviations: Sequenc
     """(doc, sentence_no, sentence): a sentence ends after '.', '!' or '?' (plus closing quotes or
     brackets) followed by white space or the end, except after a listed abbreviation.
 
-    A break marker is inserted with one regular expression; a negative
-    look-behind keeps the abbreviations together.  Pieces are trimmed, empty
-    ones dropped, and numbered from 1 in text order.
+    A break marker is inserted with one regular expression; look-behinds after
+    the full stop keep the abbreviations together.  Pieces lose the white space
+    around them, empty ones are dropped, and the rest numbered from 1 in text
+    order.
     """
-    guards = "".join(f"(?<!\\b{re.escape(a)})" for a in abbreviations)
-    pattern = f"{guards}([.!?][\"'”’)\\]]*)(\\s+|$)"
+    guards = "".join(f"(?<!\\b{re.escape(a)}[.!?])" for a in abbreviations)
+    pattern = f"(?U)([.!?]{guards}[\"'”’“»›)\\]]*)(\\s+|$)"
     marked = F.regexp_replace(F.col(text), pattern, "$1\ue000")
-    parts = F.filter(F.transform(F.split(marked, "\ue000"), lambda s: F.trim(s)), lambda s: s != "")
+    strip = lambda s: F.regexp_replace(s, r"(?U)^\s+|(?<!\s)\s+$", "")
+    parts = F.filter(F.transform(F.split(marked, "\ue000"), strip), lambda s: s != "")
     return docs.select(doc, F.posexplode(parts).alias("pos", "sentence")).select(
         doc, (F.col("pos") + 1).cast("int").alias("sentence_no"), "sentence")
 
@@ -160,23 +162,30 @@ def stem_vocabulary(tokens: DataFrame, token: str = "token") -> DataFrame:
     return tokens.withColumn("stem", porter(F.col(token)))
 
 
-# Inflection rules used to propose dictionary forms: (suffix, part of speech, replacement).
-INFLECTIONS = [("ies", "n", "y"), ("ves", "n", "f"), ("es", "n", ""), ("s", "n", ""),
-               ("ied", "v", "y"), ("ed", "v", ""), ("ed", "v", "e"), ("ing", "v", ""), ("ing", "v", "e"),
-               ("es", "v", ""), ("s", "v", "")]
-
-
-def derive_lexicon(vocab: DataFrame, token: str = "token") -> DataFrame:
-    """(form, pos, lemma) pairs proposed by regular inflection rules and kept only when the
-    proposed lemma is itself a word of the vocabulary."""
-    words = vocab.select(F.col(token).alias("form")).distinct()
-    rules = vocab.sparkSession.createDataFrame(INFLECTIONS, "suffix string, pos string, repl string")
-    cands = words.join(F.broadcast(rules), F.col("form").endswith(F.col("suffix")), "inner").select(
-        "form", "pos", F.concat(F.expr("substring(form, 1, length(form) - length(suffix))"), F.col("repl"))
-        .alias("lemma"))
-    cands = cands.where(F.length("lemma") >= 2)
-    known = words.select(F.col("form").alias("lemma"))
-    return cands.join(known, "lemma", "left_semi").groupBy("form", "pos").agg(F.min("lemma").alias("lemma"))
+# English forms that no rule of spelling gives, with their dictionary forms: nouns, then verbs.
+NOUN_LEMMAS = {
+    "men": "man", "women": "woman", "children": "child", "people": "person", "feet": "foot", "teeth": "tooth",
+    "mice": "mouse", "geese": "goose", "lives": "life", "wives": "wife", "knives": "knife", "houses": "house",
+    "families": "family", "countries": "country", "cities": "city", "victims": "victim", "floods": "flood",
+    "schools": "school", "roads": "road", "homes": "home", "days": "day", "years": "year", "supplies": "supply",
+    "tents": "tent", "villages": "village", "areas": "area", "things": "thing", "messages": "message",
+}
+VERB_LEMMAS = {
+    "am": "be", "is": "be", "are": "be", "was": "be", "were": "be", "been": "be", "being": "be",
+    "has": "have", "had": "have", "having": "have", "does": "do", "did": "do", "done": "do", "doing": "do",
+    "went": "go", "gone": "go", "goes": "go", "going": "go", "said": "say", "says": "say", "saying": "say",
+    "made": "make", "making": "make", "took": "take", "taken": "take", "taking": "take", "came": "come",
+    "coming": "come", "saw": "see", "seen": "see", "got": "get", "getting": "get", "gave": "give", "given": "give",
+    "giving": "give", "found": "find", "needed": "need", "needs": "need", "needing": "need", "wanted": "want",
+    "wants": "want", "lost": "lose", "losing": "lose", "sent": "send", "told": "tell", "died": "die", "dying": "die",
+    "helped": "help", "helping": "help", "destroyed": "destroy", "living": "live", "asked": "ask", "asking": "ask",
+}
+
+
+def english_lexicon(spark: SparkSession) -> DataFrame:
+    """(form, pos, lemma) of common English forms; words outside it stay as they are."""
+    rows = [(form, pos, lemma) for pos, forms in (("n", NOUN_LEMMAS), ("v", VERB_LEMMAS)) for form, lemma in forms.items()]
+    return spark.createDataFrame(rows, "form string, pos string, lemma string")
 
 
 def lemmatize(docs: DataFrame, doc: str, tokens: str, lexicon: DataFrame) -> DataFrame:
@@ -218,6 +227,8 @@ def _page_parser():
 
     class Walker(HTMLParser):
         SKIP = {"script", "style", "head", "title"}
+        # Elements that have no end tag.
+        VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
         BLOCK = {"p", "div", "li", "ul", "ol", "nav", "article", "section", "header", "footer", "br", "tr", "td",
                  "th", "table", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "main", "aside"}
 
@@ -240,6 +251,8 @@ def _page_parser():
         def handle_starttag(self, tag, attrs):
             a = dict(attrs)
             self._gap(tag)
+            if tag in self.VOID:
+                return
             self.stack.append(tag)
             classes = (a.get("class") or "").split()
             inside = self.within is None or self.within in self.stack[:-1]
@@ -288,11 +301,8 @@ def extract_html(pages: DataFrame, id_col: str, html_col: str, record_tag: str =
             out = []
             for pid, html in zip(pdf[id_col], pdf[html_col]):
                 w = walker_cls(record_tag, record_class, within)
-                try:
-                    w.feed(html or "")
-                    w.close()
-                except Exception:
-                    pass
+                w.feed(html or "")
+                w.close()
                 text = " ".join("".join(w.text).split())
                 out.append((pid, 0, "page", text, " ".join("".join(w.title).split()) or None))
                 for i, r in enumerate(w.records, start=1):

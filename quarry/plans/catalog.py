@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import table_shape
 from quarry.sources.tables import PROJECT_TABLES, table
@@ -34,3 +35,32 @@ def _profiles_sql() -> str:
 
 
 TABLE_PROFILES_SQL = _profiles_sql()
+
+# Raw logs and the columns that should identify a record.
+RECORD_KEYS = {
+    "play_log": ["session_id", "item_in_session"],
+    "trial_units": ["exposure_id"],
+    "movie_ratings": ["user_id", "movie_id"],
+}
+
+
+def repeated_record_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys on more than one row of a raw log, how many rows, and how many different ones.
+
+    Equal rows are counted first, so a key that repeats often is small by the
+    time its versions are counted.
+    """
+    out = None
+    for name, keys in RECORD_KEYS.items():
+        rows = table(spark, root, name)
+        versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__times"))
+        found = (versions.groupBy(*keys).agg(F.sum("__times").alias("times"), F.count(F.lit(1)).alias("versions"))
+                 .where("times > 1").select(F.lit(name).alias("table_name"), F.concat_ws("/", *keys).alias("record_key"), "times", "versions"))
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+REPEATED_RECORD_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, concat_ws('/', {", ".join(keys)}) AS record_key, CAST(SUM(n) AS BIGINT) AS times, COUNT(*) AS versions
+FROM (SELECT *, COUNT(*) AS n FROM {name} GROUP BY ALL) GROUP BY {", ".join(keys)} HAVING SUM(n) > 1
+""" for name, keys in RECORD_KEYS.items())

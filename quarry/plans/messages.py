@@ -47,14 +47,10 @@ def message_stems(spark: SparkSession, root: str) -> DataFrame:
 def message_lemmas(spark: SparkSession, root: str) -> DataFrame:
     """Tokens replaced by their dictionary form, noun reading first, then verb.
 
-    The lexicon is derived from the corpus itself: regular inflections
-    (plural nouns; -ed, -ing, -s verb forms) are mapped to a base form when
-    that base form also occurs in the messages.
+    The lexicon lists common English forms; all other tokens stay as they are.
     """
     docs = tokenized(spark, root)
-    vocab = docs.select(F.explode("tokens").alias("token")).distinct()
-    lexicon = tx.derive_lexicon(vocab, "token")
-    lemmas = tx.lemmatize(docs, "message_id", "tokens", lexicon)
+    lemmas = tx.lemmatize(docs, "message_id", "tokens", tx.english_lexicon(spark))
     return docs.join(lemmas, "message_id", "left").select(
         "message_id", "tokens", F.coalesce("lemmas", F.array().cast("array<string>")).alias("lemmas"))
 
@@ -161,22 +157,27 @@ SELECT message_id, 'verb' AS feature, 0.5 AS value FROM vb WHERE starts_with_ver
 SEED = 42
 
 
+def classifier_input(spark: SparkSession, root: str) -> DataFrame:
+    """Every message with its tokens, verb flag and hand label, if it has one."""
+    return table(spark, root, "messages").select(
+        "message_id", "category", "category_confidence", tx.message_tokens("text").alias("tokens"),
+        tx.starts_with_verb("text", ACTION_VERBS).cast("double").alias("verb"))
+
+
 def labelled(spark: SparkSession, root: str) -> DataFrame:
     """Confidently labelled messages with tokens, verb flag and a seeded 75/25 split."""
     from quarry.operators.models import split_random
-    m = table(spark, root, "messages").where(F.col("category").isNotNull() & (F.col("category_confidence") == 1.0))
-    rows = m.select("message_id", "category", tx.message_tokens("text").alias("tokens"),
-                    tx.starts_with_verb("text", ACTION_VERBS).cast("double").alias("verb"))
+    rows = classifier_input(spark, root).where("category IS NOT NULL AND category_confidence = 1.0").drop("category_confidence")
     return split_random(rows, "message_id", {"train": 0.75, "test": 0.25}, SEED)
 
 
-def message_features(train: DataFrame, vocab_size: int | None = 2 ** 18, max_df: float = 1.0, min_df: int = 2,
+def message_features(train: DataFrame, vocab_size: int | None = None, max_df: float = 1.0, min_df: int = 1,
                      with_verb: bool = True):
     """Fit the feature pipeline on training rows: smooth TF-IDF over the training vocabulary (plus the
     verb flag) and the label index.  Returns the fitted PipelineModel.
 
-    The vocabulary is held by the fitted model, so it is capped at the
-    ``vocab_size`` most frequent training terms (MLlib's default size).
+    Every term of the training rows counts, however rare, unless ``vocab_size``
+    asks for the most frequent ones only.
     """
     from pyspark.ml import PipelineModel
     from pyspark.ml.feature import StringIndexer, VectorAssembler

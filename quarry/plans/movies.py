@@ -425,3 +425,16 @@ def factor_recommendations(spark: SparkSession, root: str, n: int = 5) -> DataFr
     recs = recommend_unseen(model, seen, "user_id", "movie_id", n=n)
     ids = events.select("movie_id", F.col("movie_id").cast("long").cast("int").alias("__i")).distinct()
     return recs.join(ids, "__i", "inner").select(F.col("user_id").cast("long"), "rank", "movie_id", "predicted")
+
+
+def rating_item_cooccurrence(spark: SparkSession, root: str, min_users: int = 3) -> DataFrame:
+    """Movie pairs that at least three users have both rated, with the number of those users."""
+    pairs = rc.pair_overlap(table(spark, root, "movie_ratings"), "movie_id", "user_id", min_users)
+    return pairs.select(F.col("user_a").alias("movie_a"), F.col("user_b").alias("movie_b"), "common")
+
+
+RATING_ITEM_COOCCURRENCE_SQL = """
+WITH r AS (SELECT DISTINCT user_id, movie_id FROM movie_ratings)
+SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, COUNT(*) AS common
+FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY ALL HAVING COUNT(*) >= 3
+"""

@@ -126,3 +126,41 @@ def promotion_targeting(spark: SparkSession, root: str, bags: int = 10, share: f
     base = incremental_value(scored, treated, "purchase", REVENUE, COST).select(
         F.col("irr").alias("irr_all"), F.col("nir").alias("nir_all"))
     return with_scalars(sel, base).select(F.col("selected").cast("long"), "irr", "nir", "irr_all", "nir_all")
+
+
+# Customer groups by the values of these features.
+GROUP_FEATURES = ["v1", "v4", "v5", "v6", "v7"]
+
+
+def promotion_break_even(spark: SparkSession, root: str) -> DataFrame:
+    """Treated purchases needed for the promotion to pay, overall and per customer group, against those it brought.
+
+    A treated purchase earns 10, a promotion costs 0.15, and control purchases
+    would have earned 10 anyway: control + 0.015 per treated customer are
+    needed.  Whole numbers are kept in integer arithmetic.
+    """
+    groups = F.array(F.struct(F.lit("all").alias("feature"), F.lit(0).alias("value")),
+                     *[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in GROUP_FEATURES])
+    treated = F.col("promotion") == "Yes"
+    c = _trial(spark, root).select("purchase", treated.alias("treated"), F.explode(groups).alias("g")).groupBy("g.feature", "g.value").agg(
+        F.count(F.when(F.col("treated"), 1)).alias("n_treated"),
+        F.sum(F.when(F.col("treated"), F.col("purchase")).otherwise(0)).cast("long").alias("purchases_treated"),
+        F.sum(F.when(~F.col("treated"), F.col("purchase")).otherwise(0)).cast("long").alias("purchases_control"))
+    c = c.withColumn("needed", F.expr("purchases_control + (15 * n_treated + 999) div 1000"))
+    gap = F.col("purchases_control") + F.lit(0.015) * F.col("n_treated") - F.col("purchases_treated")
+    return c.select("feature", "value", "n_treated", "purchases_treated", "purchases_control", "needed",
+                    (F.col("needed") - F.col("purchases_treated")).alias("missing"),
+                    F.try_divide(100 * gap, "purchases_treated").alias("increase_pct"))
+
+
+PROMOTION_BREAK_EVEN_SQL = f"""
+WITH g AS (SELECT 'all' AS feature, 0 AS value, promotion, purchase FROM promo_trial
+           {" ".join(f"UNION ALL SELECT '{f}', {f}, promotion, purchase FROM promo_trial" for f in GROUP_FEATURES)}),
+c AS (SELECT feature, value, COUNT(*) FILTER (WHERE promotion = 'Yes') AS n,
+             CAST(coalesce(SUM(purchase) FILTER (WHERE promotion = 'Yes'), 0) AS BIGINT) AS t,
+             CAST(coalesce(SUM(purchase) FILTER (WHERE promotion <> 'Yes'), 0) AS BIGINT) AS k FROM g GROUP BY 1, 2)
+SELECT feature, CAST(value AS INTEGER) AS value, n AS n_treated, t AS purchases_treated, k AS purchases_control,
+       k + (15 * n + 999) // 1000 AS needed, k + (15 * n + 999) // 1000 - t AS missing,
+       CASE WHEN t > 0 THEN 100 * (k + CAST(0.015 AS DOUBLE) * n - t) / t END AS increase_pct
+FROM c
+"""

@@ -85,3 +85,20 @@ def test_svd_matches_numpy(spark):
     for k, r in got.items():
         assert r.explained == pytest.approx(sv[:k].sum() / sv.sum(), rel=1e-6)
         assert r.sse == pytest.approx(sv[k:].sum(), rel=1e-6)
+
+
+def test_lowest_rows_are_exact(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.models import lowest_rows
+    df = spark.range(5000).withColumn("u", F.round(F.rand(3), 3)).cache()
+    ordered = [r.id for r in df.orderBy("u", "id").collect()]
+    for n in (0, 1, 137, 4999, 5000):
+        assert sorted(r.id for r in lowest_rows(df, F.col("u"), "id", n).collect()) == sorted(ordered[:n])
+
+
+def test_a_term_seen_once_reaches_the_features(spark):
+    from quarry.plans.messages import message_features
+    train = spark.createDataFrame([(["common", "once"], "A", 0.0), (["common"], "B", 1.0)], "tokens array<string>, category string, verb double")
+    once = spark.createDataFrame([(["once"], "A", 0.0)], train.schema)
+    assert message_features(train).transform(once).first().features.numNonzeros() == 1

@@ -23,9 +23,7 @@ def test_csv_with_preamble(spark):
     with open(os.path.join(d, "a.csv"), "w", encoding="utf-8") as fh:
         fh.write(text)
     df = files.read_csv_preamble(spark, d, "Country Name", "name string, code string, v double, _extra string")
-    rows = sorted(tuple(r) for r in df.where(~F.col("name").startswith("Data Source")
-                                              & ~F.col("name").startswith("Last Updated")).collect())
-    assert rows == [("Land, Republic of", "LND", 1.5), ("Other", "OTH", None)]
+    assert sorted(tuple(r) for r in df.collect()) == [("Land, Republic of", "LND", 1.5), ("Other", "OTH", None)]
 
 
 def test_json_lines_and_array(spark):
@@ -68,3 +66,29 @@ def test_api_pages(spark):
     df = spark.createDataFrame([(p,) for p in pages], "payload string")
     rows = files.flatten_api_pages(df, "payload", "id string, name string").orderBy("id").collect()
     assert [(r.page, r.id, r.name) for r in rows] == [(1, "P1", "x"), (1, "P2", None)]
+
+
+def test_csv_round_trip_keeps_spaces_and_empty_texts(spark):
+    rows = [(1, " padded "), (2, ""), (3, None), (4, 'a "quoted", text'), (5, "two\nlines"), (6, "N")]
+    path = os.path.join(_folder("roundtrip"), "out")
+    files.write_csv(spark.createDataFrame(rows, "id long, s string"), path)
+    back = files.read_csv(spark, path, schema="id long, s string", multiline=True, null_value=files.CSV_NULL)
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_csv_lines_with_long_and_empty_fields(spark):
+    from quarry.functions.scalar import csv_fields
+    long = "x" * 100_000 + ', "" ' * 3
+    lines = [("," + "b,", ["", "b", ""]), (f'"{long}",2', [long.replace('""', '"'), "2"]), ('﻿"a",,"c"', ["a", "", "c"]), ("", [""])]
+    got = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(lines)], "i int, line string").select("i", csv_fields("line").alias("f"))
+    assert {r.i: r.f for r in got.collect()} == {i: fields for i, (_, fields) in enumerate(lines)}
+
+
+def test_encodings_are_named(spark):
+    d = _folder("encodings")
+    texts = {"utf-8": "naïve café", "utf-16": "naïve café", "latin-1": "naïve café", "cp1252": "“naïve” €", "ascii": "plain"}
+    for name, text in texts.items():
+        with open(os.path.join(d, f"{name}.txt"), "wb") as fh:
+            fh.write(text.encode(name))
+    best = {os.path.basename(r.path)[:-4]: r.best for r in files.audit_encodings(spark, d).collect()}
+    assert best == {"utf-8": "utf-8", "utf-16": "utf-16", "latin-1": "latin-1", "cp1252": "cp1252", "ascii": "utf-8"}

@@ -100,3 +100,24 @@ def test_tf_idf_weights(spark):
     assert got[(1, "x")].raw == pytest.approx(2 * math.log(4 / 2))
     assert got[(2, "y")].smooth == pytest.approx(1.0)
     assert got[(1, "y")].df == 2
+
+
+def test_sentences_end_after_any_closing_mark(spark):
+    from quarry.operators import text as tx
+    rows = [(1, "He said “go.” Then »stop!« Dr. Who left.\n\n  Fine? (Yes.) End"), (2, "\n\n\t"), (3, None), (4, " One. \nTwo")]
+    got = tx.split_sentences(spark.createDataFrame(rows, "id int, t string"), "id", "t").orderBy("id", "sentence_no").collect()
+    assert [(r.id, r.sentence) for r in got] == [
+        (1, "He said “go.”"), (1, "Then »stop!« Dr. Who left."), (1, "Fine?"), (1, "(Yes.)"), (1, "End"), (4, "One."), (4, "Two")]
+
+
+def test_records_with_void_elements(spark):
+    from quarry.operators import text as tx
+    html = "<ul><li>one<br>more <a href='/1'>x</a></li><li><img src='a.png'>two</li><li>three<hr></li></ul>"
+    got = tx.extract_html(spark.createDataFrame([(1, html), (2, None)], "id int, h string"), "id", "h").where("kind = 'record'")
+    assert [(r.text, r.href) for r in got.orderBy("record_no").collect()] == [("one more x", "/1"), ("two", None), ("three", None)]
+
+
+def test_lemmas_of_listed_forms_only(spark):
+    from quarry.operators import text as tx
+    docs = spark.createDataFrame([(1, ["children", "were", "mas", "tres", "tres"])], "id int, tokens array<string>")
+    assert tx.lemmatize(docs, "id", "tokens", tx.english_lexicon(spark)).first().lemmas == ["child", "be", "mas", "tres", "tres"]
