@@ -6,7 +6,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from quarry.sources import files
 
