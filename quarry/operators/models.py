@@ -9,10 +9,11 @@ same seed gives the same split on any partitioning or row order.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, IDF, Imputer, Normalizer,
@@ -248,13 +249,22 @@ def auc(df: DataFrame, score: str, label: str) -> float:
 def gram_spectrum(df: DataFrame, vec: str, dim: int) -> np.ndarray:
     """Eigenvalues (descending) of A^T A for the rows of ``vec``, i.e. the squared singular values of A.
 
-    Each row contributes its outer product; Spark sums them with partial
-    aggregation, so only a dim x dim matrix reaches the driver.
+    Tasks add up one dim x dim matrix each, over whole Arrow batches; Spark
+    sums these cell by cell, so only dim x dim numbers reach the driver.
     """
-    from pyspark.ml.stat import Summarizer
-    outer = F.flatten(F.transform(vec, lambda x: F.transform(vec, lambda y: x.cast("double") * y.cast("double"))))
-    summed = df.select(array_to_vector(outer).alias("__o")).agg(Summarizer.sum(F.col("__o")).alias("s")).first()
-    gram = np.asarray(summed["s"].toArray()).reshape(dim, dim)
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((dim, dim))
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            total += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(dim * dim)), pa.array(total.ravel())], names=["cell", "value"])
+
+    cells = (df.select(F.col(vec).cast("array<double>")).mapInArrow(products, "cell long, value double")
+             .groupBy("cell").agg(F.sum("value").alias("value")).collect())
+    gram = np.zeros(dim * dim)
+    for cell, value in cells:
+        gram[cell] = value
+    gram = gram.reshape(dim, dim)
     vals = np.linalg.eigvalsh(gram)[::-1]
     return np.clip(vals, 0.0, None)
 

@@ -13,13 +13,14 @@ produced exactly once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import with_scalars
+from quarry.operators.windows import count_below
+from quarry.session import stored
 
 
 def best_rating(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
@@ -131,11 +132,12 @@ def neighbor_candidates(distances: DataFrame, likes: DataFrame, seen: DataFrame,
     Exact, in two passes.  The first pass joins only each user's ``band``
     nearest neighbours.  A user is settled when it has fewer neighbours than
     that, or when its n-th candidate is strictly nearer than its next
-    neighbour: farther neighbours can only offer larger distances.  Only the
-    unsettled users are joined with all of their neighbours.
+    neighbour: farther neighbours can only offer larger distances.  The others
+    are joined again with the neighbours no farther than their n-th candidate,
+    or with all if they have fewer than ``n`` candidates so far.
     """
     # Both passes read the neighbour table; it is materialised once in the checkpoint folder.
-    distances = distances.checkpoint()
+    distances = stored(distances)
     w = Window.partitionBy("user_id").orderBy(F.col("distance").asc(), F.col("neighbor_id").asc())
     ranked = distances.withColumn("__nr", F.row_number().over(w)).where(F.col("__nr") <= band + 1)
     near = ranked.where(F.col("__nr") <= band).drop("__nr")
@@ -143,9 +145,10 @@ def neighbor_candidates(distances: DataFrame, likes: DataFrame, seen: DataFrame,
     first = _top_candidates(near, likes, seen, n)
     tail = first.where(F.col("rank") == n).select("user_id", F.col("distance").alias("__nth"))
     status = bound.join(tail, "user_id", "left")
-    open_users = status.where(F.col("__nth").isNull() | (F.col("__nth") >= F.col("__bound"))).select("user_id")
+    open_users = status.where(F.col("__nth").isNull() | (F.col("__nth") >= F.col("__bound"))).select("user_id", "__nth")
     settled = first.join(open_users, "user_id", "left_anti")
-    rest = _top_candidates(distances.join(open_users, "user_id", "left_semi"), likes, seen, n)
+    near_enough = F.col("__nth").isNull() | (F.col("distance") <= F.col("__nth"))
+    rest = _top_candidates(distances.join(open_users, "user_id").where(near_enough).drop("__nth"), likes, seen, n)
     return settled.unionByName(rest)
 
 
@@ -203,40 +206,26 @@ def content_candidates(history: DataFrame, similar: DataFrame, n: int = 10) -> D
 
 
 def cut_positions(df: DataFrame, order: Sequence[str], positions: Sequence[int],
-                  buckets: int = 1024, small: int = 2_000_000, depth: int = 4) -> list[tuple | None]:
+                  buckets: int = 64) -> list[tuple | None]:
     """The order keys found at the given 0-based positions of ``df`` sorted by ``order``.
 
-    The first order column is cut at approximate quantiles into buckets; the
-    bucket totals (a short list) locate the bucket holding each position.  A
-    bucket of at most ``small`` rows is sorted to read the key; a larger one
-    is cut again the same way, so no step sorts more than a bounded slice.
-    Positions beyond the data give None.
+    Rows are counted per value of the first (numeric) order column, and running
+    counts tell which value holds each position.  Only the rows of that one
+    value are then sorted by the other columns.  Positions beyond the data give
+    None.
     """
-    from pyspark.ml.feature import Bucketizer
     lead = order[0]
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(F.col(lead).cast("double"), fractions, 10 * buckets)).first()[0] or []
-    splits = [-math.inf, *sorted(set(float(b) for b in bounds)), math.inf]
-    tagged = Bucketizer(splits=splits, inputCol="__lead", outputCol="__bucket").transform(
-        df.withColumn("__lead", F.col(lead).cast("double")))
-    totals = sorted((int(r[0]), int(r[1])) for r in tagged.groupBy("__bucket").count().collect())
-    out: list[tuple | None] = []
-    for pos in positions:
-        seen = 0
-        found = None
-        for bucket, count in totals:
-            if pos < seen + count:
-                part = tagged.where(F.col("__bucket") == bucket).select(*order)
-                span = part.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi")).first() if count > small else None
-                if depth > 0 and span is not None and span["lo"] != span["hi"]:
-                    found = cut_positions(part, order, [pos - seen], buckets, small, depth - 1)[0]
-                else:
-                    row = part.orderBy(*[F.col(c).asc() for c in order]).offset(pos - seen).limit(1).first()
-                    found = tuple(row) if row else None
-                break
-            seen += count
-        out.append(found)
-    return out
+    counts = df.groupBy(lead).agg(F.count(F.lit(1)).alias("__n"))
+    wanted = F.array(*[F.lit(int(p)).cast("long") for p in positions])
+    placed = count_below(counts, [], lead, "__n", out="__below", buckets=buckets).select(
+        lead, "__below", "__n", F.explode(wanted).alias("__at"))
+    found = placed.where((F.col("__at") >= F.col("__below")) & (F.col("__at") < F.col("__below") + F.col("__n"))).distinct()
+    place = F.row_number().over(Window.partitionBy("__at").orderBy(*[F.col(c).asc() for c in order])) - 1
+    keys = (df.join(F.broadcast(found.select(F.col(lead).alias("__lead"), "__below", "__at")), F.col(lead).eqNullSafe(F.col("__lead")))
+            .withColumn("__place", place + F.col("__below")).where(F.col("__place") == F.col("__at"))
+            .select("__at", *order).collect())
+    by_place = {r[0]: tuple(r[1:]) for r in keys}
+    return [by_place.get(p) for p in positions]
 
 
 def key_at_most(df: DataFrame, order: Sequence[str], key: tuple | None) -> Column:

@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 from quarry.operators.relational import with_scalars
 
-MAX_LEVELS = 10_000
-
 
 def _cols(keys: str | Sequence[str] | None) -> list[str]:
     if keys is None:
@@ -88,21 +86,13 @@ def consolidate_categories(df: DataFrame, col: str, keywords: Sequence[str], out
     return df.withColumn(out or col, expr)
 
 
-def learn_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Sorted distinct non-NULL levels of each column as (column, level, position from 1).
-
-    Raises when the total number of levels exceeds ``max_levels``; the result
-    is small enough to broadcast.
-    """
+def learn_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL levels of each column as (column, level, first); ``first`` marks the smallest."""
     stacked = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level")) for c in cols])))
     levels = stacked.where(F.col("level").isNotNull()).distinct()
-    w = Window.partitionBy("column").orderBy(F.col("level").asc())
-    levels = levels.withColumn("position", F.row_number().over(w).cast("int"))
-    rows = levels.collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{len(rows)} levels exceed the limit of {max_levels}")
-    return df.sparkSession.createDataFrame(rows, "column string, level string, position int")
+    smallest = levels.groupBy("column").agg(F.min("level").alias("__min"))
+    return levels.join(smallest, "column").select("column", "level", (F.col("level") == F.col("__min")).alias("first"))
 
 
 def one_hot_long(df: DataFrame, id_col: str, cols: Sequence[str], drop_first: bool = True,
@@ -115,10 +105,10 @@ def one_hot_long(df: DataFrame, id_col: str, cols: Sequence[str], drop_first: bo
     """
     lv = levels if levels is not None else learn_levels(df, cols)
     if drop_first:
-        lv = lv.where(F.col("position") > 1)
+        lv = lv.where(~F.col("first"))
     answers = df.select(id_col, F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("answer")) for c in cols])))
-    joined = answers.join(F.broadcast(lv), on="column", how="inner")
+    joined = answers.join(lv, on="column", how="inner")
     return joined.select(id_col, F.concat_ws("_", "column", "level").alias("feature"),
                          F.coalesce((F.col("answer") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
 
@@ -128,8 +118,8 @@ def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = True, dummy_n
     """Indicator columns named ``column_level`` in sorted level order, added in one projection."""
     lv = levels if levels is not None else learn_levels(df, cols)
     plan = {}
-    for r in lv.orderBy("column", "position").collect():
-        if drop_first and r["position"] == 1:
+    for r in lv.orderBy("column", "level").collect():
+        if drop_first and r["first"]:
             continue
         plan.setdefault(r["column"], []).append(r["level"])
     exprs = [F.col(c) for c in df.columns if c not in cols]

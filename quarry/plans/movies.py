@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rc
+from quarry.session import stored
 from quarry.sources.tables import table
 
 RATING_KEY = ["user_id", "movie_id", "rating_ts"]
@@ -289,7 +290,7 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, similar_id AS movie_id, source_id
 def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Users with a full (10), short or empty list from the neighbour and content recommenders."""
     users = table(spark, root, "movie_ratings").select("user_id").distinct()
-    sim = _similarity(spark, root).checkpoint()
+    sim = stored(_similarity(spark, root))
     out = None
     for name, recs, undefined in (
             ("neighbor", _neighbor_recs(spark, root, sim),
@@ -347,10 +348,11 @@ SPLIT_ORDER = ["rating_ts", "user_id", "movie_id", "rating"]
 def temporal_split(events: DataFrame, train_share: float = 0.8, valid_share: float = 0.1) -> DataFrame:
     """Label the earliest rows 'train' and the following rows 'valid'; later rows are left out.
 
-    Row counts are floor(share * n).  Only the two cut keys are located (by
-    bucketed counting, sorting just the bucket that holds each cut); every
-    row is then labelled by comparing its order key with the cuts.
+    Row counts are floor(share * n).  Only the two cut keys are located, by
+    running counts; every row is then labelled by comparing its order key with
+    the cuts.  ``events`` is read several times, so it is stored first.
     """
+    events = stored(events)
     n = events.count()
     n_train = int(n * train_share)
     n_valid = int(n * valid_share)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalar import utc_date, utc_hour
 from quarry.operators.windows import actions_between_markers, event_phase
+from quarry.session import stored
 from quarry.sources.tables import table
 
 EVENT_KEY = ["session_id", "item_in_session"]
@@ -162,7 +163,7 @@ def song_length_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample stddev, min, quartiles and max of song length per level."""
     from quarry.operators.aggregates import summary_stats
     plays = _plays(spark, root).where(F.col("length").isNotNull())
-    return summary_stats(plays, "length", by=["level"])
+    return summary_stats(stored(plays.select("level", "length")), "length", by=["level"])
 
 
 SONG_LENGTH_SUMMARY_SQL = """

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,6 +60,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, for results that several later steps read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def local_path(path: str) -> str:
     """A local filesystem path for ``path`` ('file:' URIs are unwrapped; others are refused)."""
     if path.startswith("file:"):
