@@ -2,41 +2,67 @@
 
 ALS solves the same problem as a serial stochastic-gradient factorisation
 (squared error on observed ratings) but in parallel blocks of users and
-items.  Ids are cast to 32-bit integers, which ALS requires.
+items.  It needs 32-bit integer ids, so users and items of any id type are
+numbered first; the numbering is kept with the model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-INT_MAX = 2_147_483_647
+from quarry.session import stored
 
 
-def as_als_ids(df: DataFrame, user: str, item: str) -> DataFrame:
-    """Add integer ``__u``/``__i`` columns; ids must be numeric and fit in 32 bits."""
-    u = F.col(user).cast("long")
-    i = F.col(item).cast("long")
-    check = F.when((u.between(0, INT_MAX)) & (i.between(0, INT_MAX)), F.lit(True)).otherwise(
-        F.raise_error(F.lit("ALS needs user and item ids between 0 and 2^31 - 1")))
-    return df.withColumn("__u", u.cast("int")).withColumn("__i", i.cast("int")).where(check)
+@dataclass
+class FactorModel:
+    """Fitted factors, and the numbers ``__u`` / ``__i`` of the trained users and items."""
+
+    als: ALSModel
+    users: DataFrame
+    items: DataFrame
+
+    def save(self, path: str) -> None:
+        """Write the factors and both numberings below ``path``, a new folder."""
+        self.als.save(f"{path}/factors")
+        self.users.write.parquet(f"{path}/users")
+        self.items.write.parquet(f"{path}/items")
+
+
+def number_ids(df: DataFrame, col: str, out: str) -> DataFrame:
+    """(``col``, ``out``): the distinct non-NULL ids, numbered from 0 in their order.
+
+    Ids are range-partitioned and numbered within each partition; the sizes of
+    the partitions before it are added.
+    """
+    ids = stored(df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(col)
+                 .withColumn("__part", F.spark_partition_id()))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ids.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    place = F.row_number().over(Window.partitionBy("__part").orderBy(col)) - 1
+    return stored(ids.withColumn("__place", place).join(starts, "__part")
+                  .select(col, (F.col("__start") + F.col("__place")).cast("int").alias(out)))
 
 
 def fit_factors(ratings: DataFrame, user: str, item: str, rating: str, rank: int = 12,
-                reg: float = 0.1, iterations: int = 15, seed: int = 42) -> ALSModel:
+                reg: float = 0.1, iterations: int = 15, seed: int = 42) -> FactorModel:
     """Fit user and item factors minimising squared error on the observed ratings (zeros included)."""
-    data = as_als_ids(ratings, user, item).select("__u", "__i", F.col(rating).cast("float").alias("__r"))
+    users, items = number_ids(ratings, user, "__u"), number_ids(ratings, item, "__i")
+    data = ratings.join(users, user).join(items, item).select("__u", "__i", F.col(rating).cast("float").alias("__r"))
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed, userCol="__u", itemCol="__i",
               ratingCol="__r", coldStartStrategy="nan", nonnegative=False)
-    return als.fit(data)
+    return FactorModel(als.fit(data), users, items)
 
 
-def predict_ratings(model: ALSModel, pairs: DataFrame, user: str, item: str, out: str = "prediction") -> DataFrame:
+def predict_ratings(model: FactorModel, pairs: DataFrame, user: str, item: str, out: str = "prediction") -> DataFrame:
     """Predicted rating of each (user, item) row; NULL when the user or the item was not trained."""
-    scored = model.transform(as_als_ids(pairs, user, item))
+    numbered = pairs.join(model.users, user, "left").join(model.items, item, "left").fillna(-1, ["__u", "__i"])
+    scored = model.als.transform(numbered)
     pred = F.col("prediction")
     return scored.withColumn(out, F.when(F.isnan(pred), None).otherwise(pred.cast("double"))).drop(
         "__u", "__i", *(["prediction"] if out != "prediction" else []))
@@ -65,8 +91,8 @@ def prediction_grid(predictions: DataFrame, actual: str, predicted: str, lo: int
             .groupBy(F.col(actual).alias("actual"), p.alias("predicted")).agg(F.count(F.lit(1)).alias("count")))
 
 
-def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, n: int = 5) -> DataFrame:
-    """For every trained user, the ``n`` highest-predicted items the user has not rated.
+def recommend_unseen(model: FactorModel, seen: DataFrame, user: str, item: str, n: int = 5) -> DataFrame:
+    """For every trained user, the ``n`` highest-predicted items the user has not rated: (user, rank, item, predicted).
 
     MLlib returns the top k items per user including seen ones.  Users are
     grouped by how many items they have seen, rounded up to a power of two,
@@ -74,30 +100,16 @@ def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, n:
     dropped.  Every user gets exactly the unseen top n with a bounded number
     of jobs (one per size class), whatever the largest history.
     """
-    per_user = seen.groupBy(user).agg(F.count(F.lit(1)).alias("__seen"))
-    per_user = per_user.withColumn("__class", F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("__seen"), F.lit(1)))))
-                                   .cast("long"))
-    classes = [int(r[0]) for r in per_user.select("__class").distinct().collect()]
-    trained = model.userFactors.select(F.col("id").alias("__u"))
-    parts = []
-    for c in sorted(classes):
-        users = (per_user.where(F.col("__class") == c).select(F.col(user).cast("int").alias("__u"))
-                 .join(trained, "__u", "left_semi"))
-        recs = model.recommendForUserSubset(users, n + c)
-        parts.append(recs)
+    seen = stored(seen.join(model.users, user).join(model.items, item).select("__u", "__i").distinct())
+    per_user = seen.groupBy("__u").agg(F.count(F.lit(1)).alias("__seen"))
+    per_user = stored(per_user.select("__u", F.pow(F.lit(2), F.ceil(F.log2("__seen"))).cast("long").alias("__class")))
+    classes = sorted(r[0] for r in per_user.select("__class").distinct().collect())
+    parts = [model.als.recommendForUserSubset(per_user.where(F.col("__class") == c).select("__u"), n + c) for c in classes]
     if not parts:
-        return seen.sparkSession.createDataFrame([], f"{user} long, rank int, {item} string, predicted double")
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    flat = recs.select(F.col("__u").cast("long").alias(user), F.inline("recommendations"))
-    flat = flat.select(user, F.col("__i").alias("__i"), F.col("rating").cast("double").alias("predicted"))
-    seen_ids = seen.select(F.col(user).cast("long").alias(user), F.col(item).cast("long").cast("int").alias("__i"))
-    unseen = flat.join(seen_ids, on=[user, "__i"], how="left_anti")
-    w = Window.partitionBy(user).orderBy(F.col("predicted").desc(), F.col("__i").asc())
-    return (unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-            .select(user, "rank", "__i", "predicted"))
-
-
-def known_ids(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
+        return model.users.join(model.items).select(user, F.lit(1).alias("rank"), item, F.lit(0.0).alias("predicted")).limit(0)
+    flat = reduce(DataFrame.unionByName, parts).select("__u", F.inline("recommendations")).select(
+        "__u", "__i", F.col("rating").cast("double").alias("predicted"))
+    w = Window.partitionBy("__u").orderBy(F.col("predicted").desc(), F.col("__i").asc())
+    return (flat.join(seen, ["__u", "__i"], "left_anti")
+            .withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+            .join(model.users, "__u").join(model.items, "__i").select(user, "rank", item, "predicted"))

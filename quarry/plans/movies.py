@@ -394,12 +394,12 @@ def train_and_score(spark: SparkSession, root: str, out_dir: str | None = None)
     ``out_dir`` the fitted model is saved there.
     """
     from quarry.operators.factors import fit_factors, predict_ratings
-    split = ratings_temporal_split(spark, root).cache()
+    split = stored(ratings_temporal_split(spark, root))
     train = split.where(F.col("split") == "train")
     valid = split.where(F.col("split") == "valid")
     model = fit_factors(train, "user_id", "movie_id", "rating", rank=FACTOR_RANK, reg=FACTOR_REG)
     if out_dir:
-        model.write().overwrite().save(f"{out_dir}/factors")
+        model.save(out_dir)
     return predict_ratings(model, valid, "user_id", "movie_id", out="predicted"), train
 
 
@@ -421,12 +421,11 @@ def rating_factor_model(spark: SparkSession, root: str) -> DataFrame:
 def factor_recommendations(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """For every trained user, the five unseen movies with the highest predicted rating."""
     from quarry.operators.factors import fit_factors, recommend_unseen
-    events = ratings(spark, root).cache()
+    events = stored(ratings(spark, root))
     model = fit_factors(events, "user_id", "movie_id", "rating", rank=FACTOR_RANK, reg=FACTOR_REG)
     seen = events.select("user_id", "movie_id").distinct()
     recs = recommend_unseen(model, seen, "user_id", "movie_id", n=n)
-    ids = events.select("movie_id", F.col("movie_id").cast("long").cast("int").alias("__i")).distinct()
-    return recs.join(ids, "__i", "inner").select(F.col("user_id").cast("long"), "rank", "movie_id", "predicted")
+    return recs.select(F.col("user_id").cast("long"), "rank", "movie_id", "predicted")
 
 
 def rating_item_cooccurrence(spark: SparkSession, root: str, min_users: int = 3) -> DataFrame:
