@@ -1,16 +1,19 @@
 """Quality rules with cutoffs that rarely reject good documents.
 
 Each rule rejects documents whose measure exceeds a cutoff.  Labelled documents
-decide the cutoffs, per language: a cutoff may be used only if an exact
-binomial test shows that it rejects less than the allowed share of good
-documents.  The allowed error is divided among all rules and languages; within
-a rule, cutoffs are tested from the loosest on and testing stops at the first
-failure, which needs no further division.
+decide the cutoffs, per language: they may be used only if an exact binomial
+test shows that all rules together reject less than the allowed share of good
+documents.  Poor documents and a part of the good ones put the cutoffs in order;
+the other good documents test the combined rule as it takes in one cutoff after
+another.  Testing stops at the first failure, so the allowed error is divided
+among the languages only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import ln_choose_sql
@@ -20,6 +23,8 @@ from quarry.sources.tables import table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 STEPS = 200
+#: One in so many good documents helps to order the cutoffs and does not test them.
+ORDERING = 5
 #: Rules: a share between 0 and 1 that is high in poor texts, as numerator and denominator.
 RULES = {
     "symbols": ("n_symbols", "n_symbols + n_words"),
@@ -62,33 +67,55 @@ def binomial_cdf(successes: str, trials: str, rate: float) -> Column:
     return F.expr(f"aggregate(sequence({first}, {successes}), 0D, (total, i) -> total + {term})")
 
 
+def ranked_cutoffs(labelled: DataFrame) -> DataFrame:
+    """``lang``, ``rule``, ``cutoff`` and ``turn``: the order in which a language's cutoffs join its combined rule.
+
+    Cutoffs that poor documents exceed many times as often as good ones come
+    first, and the looser of equal ones.  Useless cutoffs have no turn.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("step")) for rule in RULES]))
+    counts = (labelled.select("lang", "good", each.alias("r")).groupBy("lang", "r.rule", "r.step")
+              .agg(F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("poor")))
+    groups = counts.groupBy("lang", "rule").agg(F.sum("good").alias("all_good"), F.sum("poor").alias("all_poor"),
+                                                F.collect_list(F.struct("step", "good", "poor")).alias("steps"))
+    over = lambda what: F.aggregate("steps", F.lit(0).cast("long"), lambda total, s: total + F.when(s["step"] > F.col("cutoff"), s[what]).otherwise(0))
+    tried = (groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))).alias("cutoff"))
+             .withColumn("gain", over("poor") / F.greatest("all_poor", F.lit(1)) * (F.col("all_good") + 1) / (over("good") + 1)))
+    order = Window.partitionBy("lang").orderBy(F.desc("gain"), F.desc("cutoff"), "rule")
+    return tried.select("lang", "rule", "cutoff", F.when(F.col("gain") > 1, F.row_number().over(order)).alias("turn"))
+
+
 def certified_cutoffs(scored: DataFrame, labels: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
-    """``lang``, ``rule`` and ``cutoff`` in steps, where one is certified and useful.
+    """``lang``, ``rule`` and ``cutoff`` in steps, for the languages whose combined rule is certified and useful.
 
     ``scored`` has ``doc_id``, ``lang`` and a step from 0 to ``STEPS`` per rule;
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor; null ignored).
     With probability 1 - ``error``, all rules together reject less than
     ``max_rejected`` of the good documents of every language.  Of the certified
-    cutoffs, the one with the widest gap between the shares of poor and good
-    documents rejected is taken.
+    combinations, the one with the widest gap between the shares of poor and
+    good documents rejected is taken.
     """
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    each = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("step")) for rule in RULES]))
-    counts = (scored.join(known, "doc_id").select("lang", (F.col("quality") > 0).alias("good"), each.alias("r"))
-              .groupBy("lang", "r.rule", "r.step")
+    labelled = saved(scored.join(known, "doc_id").select(
+        "lang", (F.col("quality") > 0).alias("good"), (F.pmod(F.xxhash64("doc_id"), F.lit(ORDERING)) == 0).alias("ordering"), *RULES), "labelled-steps")
+    ranked = saved(ranked_cutoffs(labelled.where("ordering OR NOT good")), "ranked-cutoffs")
+    before = Window.partitionBy("lang", "rule").orderBy("cutoff")
+    turns = (ranked.withColumn("turn", F.min("turn").over(before)).groupBy(F.col("lang").alias("_lang")).agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("rule") == rule, F.struct("cutoff", "turn")))).alias(f"{rule}_turns") for rule in RULES]))
+    rejected_at = F.least(*[F.get(f"{rule}_turns", F.col(rule) - 1)["turn"] for rule in RULES])
+    language, upto = Window.partitionBy("lang"), Window.partitionBy("lang").orderBy("turn")
+    tested = (labelled.where("NOT (ordering AND good)").join(F.broadcast(turns), F.col("lang").eqNullSafe(F.col("_lang")))
+              .groupBy("lang", rejected_at.alias("turn"))
               .agg(F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("poor")))
-    counts = saved(counts, "labelled-steps")
-    groups = counts.groupBy("lang", "rule").agg(F.sum("good").alias("all_good"), F.sum("poor").alias("all_poor"),
-                                                F.collect_list(F.struct("step", "good", "poor")).alias("steps"))
-    tests = groups.count()
-    over = lambda what: F.aggregate("steps", F.lit(0).cast("long"), lambda total, s: total + F.when(s["step"] > F.col("cutoff"), s[what]).otherwise(0))
-    tried = (groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))).alias("cutoff"))
-             .select("lang", "rule", "cutoff", "all_good", "all_poor", over("good").alias("good"), over("poor").alias("poor")))
-    chance = binomial_cdf("good", "all_good", max_rejected / len(RULES))
+    tested = saved(tested.withColumns({"all_good": F.sum("good").over(language), "all_poor": F.sum("poor").over(language)})
+                   .where("turn IS NOT NULL").withColumns({"good": F.sum("good").over(upto), "poor": F.sum("poor").over(upto)}), "tested-turns")
+    able = tested.where(F.col("all_good") * math.log(1 - max_rejected) <= math.log(error)).select("lang").distinct().count()
     useful = F.col("poor") / F.greatest("all_poor", F.lit(1)) - F.col("good") / F.greatest("all_good", F.lit(1))
-    return (tried.where("poor > 0").where(F.col("good") < F.col("all_good") * max_rejected / len(RULES))
-            .where(chance <= F.lit(error / max(tests, 1)))
-            .groupBy("lang", "rule").agg(F.max_by("cutoff", F.struct(useful, "cutoff")).alias("cutoff")))
+    last = (tested.where("poor > 0").where(F.col("good") < F.col("all_good") * max_rejected)
+            .where(binomial_cdf("good", "all_good", max_rejected) <= F.lit(error / max(able, 1)))
+            .groupBy(F.col("lang").alias("_lang")).agg(F.max_by("turn", F.struct(useful, -F.col("turn"))).alias("last")))
+    return (ranked.join(F.broadcast(last), F.col("lang").eqNullSafe(F.col("_lang"))).where("turn <= last")
+            .groupBy("lang", "rule").agg(F.min("cutoff").alias("cutoff")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:

@@ -47,6 +47,19 @@ def test_rules_reject_poor_texts_only_where_labels_suffice(spark):
         assert x.kept == (x.lang == "few" or x.n_symbols == 0)
 
 
+def test_three_hundred_good_labels_certify_the_rules_of_each_language(spark):
+    r = random.Random(5)
+    rows, labels = [], []
+    for lang in ("aa", "bb", "cc", "dd"):
+        for i in range(340):
+            # Made-up texts: the poor ones carry symbols, or capitals only.
+            word = "word{}" if i < 300 else "word{}###" if i % 2 else "WORD{}"
+            rows.append((len(rows), " ".join(word.format(r.randrange(9999)) for _ in range(60)), lang))
+            labels.append((len(labels), int(i < 300)))
+    out = judge_quality(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert {x.doc_id for x in out if x.kept} == {i for i, good in labels if good}
+
+
 def test_odd_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert judge_quality(documents(spark, []), labels).count() == 0
