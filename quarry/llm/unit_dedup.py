@@ -1,8 +1,8 @@
 """Substring dedup: passages that repeat as whole lines or paragraphs, found by hash.
 
 Units are compared by a digest of their normalised text.  The earliest unit of
-each digest stays.  Later ones are removed where they form a passage: a run of
-repeated units with enough words.  Offsets refer to the original text.
+each digest stays and all later ones are removed, or only those in runs of
+enough words if a least length is asked for.  Offsets refer to the original text.
 """
 
 from __future__ import annotations
@@ -52,12 +52,13 @@ def document_units(docs: DataFrame, unit: str = "line") -> DataFrame:
     return keyed.mapInArrow(cut, f"doc_id {kind}, key long, at long, start long, end long, n_words long, high long, low long")
 
 
-def repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 1) -> DataFrame:
     """Units to remove: ``doc_id``, ``key``, ``start``, ``end``, and the ``first`` occurrence that stays.
 
-    Occurrences rank by ``doc_id`` (null first), text hash and position.  Runs
-    of repeated units with fewer than ``min_words`` words stay, since headings,
-    signatures and stock phrases repeat in good documents.  Null and empty
+    Occurrences rank by ``doc_id`` (null first), text hash and position.  To
+    spare headings, signatures and stock phrases, ``min_words`` lets runs of
+    repeated units with fewer words stay; a passage that starts or ends inside
+    a unit then counts without that unit.  Null and empty
     texts have no units; rows that repeat both ``doc_id`` and text are the same
     document and do not remove each other.
     """
@@ -67,13 +68,15 @@ def repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 50)
                      .where("n > 1").drop("n"), "repeated-units")
     later = (units.join(repeated, ["high", "low"]).where(place != F.col("first"))
              .select("doc_id", "key", "at", "start", "end", "n_words", "first").dropDuplicates(["doc_id", "key", "at"]))
+    if min_words <= 1:
+        return later.select("doc_id", "key", "start", "end", "first")
     document = Window.partitionBy("doc_id", "key")
     runs = later.withColumn("run", F.col("at") - F.row_number().over(document.orderBy("at")))
     return (runs.withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_id", "key", "run")))
             .where(F.col("run_words") >= min_words).select("doc_id", "key", "start", "end", "first"))
 
 
-def drop_repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 50) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 1) -> DataFrame:
     """``docs`` without the units that :func:`repeated_passages` lists; all documents and columns stay."""
     spans = (repeated_passages(docs, unit, min_words).groupBy("doc_id", "key")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gone")))

@@ -41,6 +41,13 @@ def test_matches_brute_force(spark):
 def test_texts(spark):
     passage = " ".join(f"word{i}" for i in range(60))
     docs = documents(spark, [(1, f"one\n{passage}\nshared line"), (2, f"two\n{passage.upper()}\nend\nshared line"), (3, None), (2, "x"), (None, "y")])
-    out = drop_repeated_passages(docs)
+    out = drop_repeated_passages(docs, min_words=50)
     assert sorted((r.doc_id or 0, r.text or "") for r in out.collect()) == [(0, "y"), (1, f"one\n{passage}\nshared line"), (2, "two\n\nend\nshared line"), (2, "x"), (3, "")]
     assert drop_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_passage_that_starts_and_ends_inside_lines_loses_its_whole_lines(spark):
+    passage = "\n".join(" ".join(f"word{i}" for i in range(at, at + 15)) for at in range(0, 75, 15))
+    docs = documents(spark, [(1, f"one {passage} one"), (2, f"two {passage} two")])
+    assert {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()} == {
+        1: f"one {passage} one", 2: "\n".join(["two " + passage.split("\n")[0], "", "", "", passage.split("\n")[-1] + " two"])}
