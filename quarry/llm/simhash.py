@@ -219,12 +219,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``.
 
-    Rows that repeat both ``doc_id`` and text are the same document and stay or
-    go together.
+    Of rows that repeat both ``doc_id`` and text, null ids included, one stays.
     """
     groups = near_duplicates(docs, shingle, radius)
-    extra = saved(groups.where(~F.struct("doc_id", "key").eqNullSafe(F.col("first"))).select("doc_id", "key"), "near-duplicates")
-    return by_document(docs, extra, "left_anti").select("row.*")
+    is_first = F.struct("doc_id", "key").eqNullSafe(F.col("first"))
+    found = saved(groups.groupBy("doc_id", "key").agg(F.first(is_first).alias("stays"), F.count(F.lit(1)).alias("n"))
+                  .where("n > 1 OR NOT stays"), "near-duplicates")
+    single = by_document(docs, found.select("doc_id", "key"), "left_anti").select("row.*")
+    repeated = found.where("stays").select("doc_id", "key")
+    if repeated.isEmpty():
+        return single
+    return single.union(by_document(docs, repeated, "left_semi").groupBy("_doc", "_hash").agg(F.first("row").alias("row")).select("row.*"))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -110,4 +110,10 @@ def test_documents(spark):
 def test_odd_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
     rows = drop_near_duplicates(documents(spark, [(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "other words here now")])).collect()
-    assert sorted((x.doc_id or 0, x.text) for x in rows) == [(0, "other words here now"), (4, "a b c d"), (4, "a b c d")]
+    assert sorted((x.doc_id or 0, x.text) for x in rows) == [(0, "other words here now"), (4, "a b c d")]
+
+
+def test_one_of_equal_rows_stays(spark):
+    docs = documents(spark, [(None, "a b c d")] * 3 + [(7, "other words here now")] * 2 + [(8, None)] * 2 + [(9, "one more text of words")])
+    rows = drop_near_duplicates(docs.withColumn("tags", F.create_map(F.lit("k"), F.lit(1)))).collect()
+    assert sorted((x.doc_id or 0, x.text, x.tags["k"]) for x in rows) == [(0, "a b c d", 1), (7, "other words here now", 1), (8, None, 1), (9, "one more text of words", 1)]
