@@ -13,4 +13,5 @@ applies it to the ``documents`` table:
 * ``language_id``       predicts the language of a text
 * ``line_dedup``        drops runs of lines that occur elsewhere
 * ``simhash``           groups near-duplicate documents by fingerprint
+* ``spelling``          finds words one letter apart and the commoner spelling
 """

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from quarry.session import work_dir
 
 SPACES = " \t\n\x0b\f\r"
 GAP = r"[\x20\x09-\x0D]+"
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+PIECE = 1 << 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,3 +69,19 @@ def with_text(docs: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
     """The documents in ``rows.row`` with a new ``text``; ``n_chars`` follows it. Columns are those of ``docs``."""
     new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+
+
+def values(column: pa.Array, step: int = 64) -> Iterator:
+    """The Python values of an Arrow column, few at a time, so that long texts are not all held twice."""
+    for at in range(0, len(column), step):
+        yield from column.slice(at, step).to_pylist()
+
+
+def pieces(text: bytes | None, size: int = PIECE) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes, each cut before white space, so that no word is split."""
+    at, text = 0, text or b""
+    while at < len(text):
+        gap = SPACE.search(text, at + size)
+        end = gap.start() if gap else len(text)
+        yield text[at:end]
+        at = end
