@@ -14,5 +14,6 @@ applies it to the ``documents`` table:
 * ``line_dedup``        drops runs of lines that occur elsewhere
 * ``simhash``           groups near-duplicate documents by fingerprint
 * ``spelling``          finds words one letter apart and the commoner spelling
+* ``toxicity``          scores texts for toxicity, disguised insults included
 * ``prefix_trie``       finds first turns that conversations share
 """
