@@ -3,12 +3,11 @@
 Ratings stay in long form (user, item, rating); nothing is pivoted into a
 user x item matrix.
 
-Pairs of users who rated the same item are the expensive part: an item with
-m raters yields m(m-1)/2 pairs.  :func:`member_pairs` splits the raters of a
-large item into slices of at most ``chunk`` members and joins slice pairs, so
-no single task ever holds more than about chunk x chunk pairs of one item,
-while small items are joined without any replication.  Every pair is still
-produced exactly once.
+Users are compared by sums over the items both rated, which
+:mod:`quarry.operators.overlaps` adds up block by block.  Where the pairs of a
+group are needed themselves, :func:`member_pairs` splits large groups into
+slices of at most ``chunk`` members and joins slice pairs, so no single task
+holds more than about chunk x chunk pairs of one group.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.overlaps import pair_sums
 from quarry.operators.relational import with_scalars
 from quarry.operators.windows import count_below
 from quarry.session import stored
@@ -59,45 +59,30 @@ def member_pairs(df: DataFrame, group: str, member: str, values: Sequence[str] =
         *[F.when(first, F.col(f"__{v}_2")).otherwise(F.col(f"__{v}_1")).alias(f"{v}_b") for v in values])
 
 
-def active_members(df: DataFrame, member: str, min_groups: int) -> DataFrame:
-    """Rows of members that belong to at least ``min_groups`` groups (others can never qualify)."""
-    counts = df.groupBy(member).agg(F.count(F.lit(1)).alias("__groups"))
-    return df.join(counts.where(F.col("__groups") >= min_groups).select(member), on=member, how="left_semi")
-
-
 def pair_overlap(pairs_input: DataFrame, user: str, item: str, min_common: int = 3,
-                 chunk: int = 512) -> DataFrame:
+                 chunk: int = 1024) -> DataFrame:
     """User pairs (user_a < user_b) with at least ``min_common`` items in common."""
-    distinct = pairs_input.select(user, item).distinct()
-    distinct = active_members(distinct, user, min_common)
-    pairs = member_pairs(distinct, item, user, chunk=chunk)
-    return (pairs.groupBy(F.col("a").alias("user_a"), F.col("b").alias("user_b"))
-            .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= min_common))
+    pairs = pair_sums(pairs_input.select(user, item).distinct(), user, item, min_common=min_common, chunk=chunk)
+    return pairs.withColumnsRenamed({"a": "user_a", "b": "user_b"})
 
 
 def user_similarity(ratings: DataFrame, user: str, item: str, rating: str, min_common: int = 3,
-                    chunk: int = 512) -> DataFrame:
+                    chunk: int = 1024) -> DataFrame:
     """Pearson correlation and Euclidean distance of each user pair over co-rated items.
 
     ``ratings`` holds one rating per (user, item).  Sums are kept in integer
     arithmetic for integer ratings, so a constant rater gives exactly zero
     variance and a NULL correlation.
     """
-    active = active_members(ratings.select(user, item, rating), user, min_common)
-    pairs = member_pairs(active, item, user, values=[rating], chunk=chunk)
-    ra, rb = F.col(f"{rating}_a").cast("long"), F.col(f"{rating}_b").cast("long")
-    sums = pairs.groupBy(F.col("a").alias("user_a"), F.col("b").alias("user_b")).agg(
-        F.count(F.lit(1)).alias("common"), F.sum(ra).alias("sa"), F.sum(rb).alias("sb"),
-        F.sum(ra * ra).alias("saa"), F.sum(rb * rb).alias("sbb"), F.sum(ra * rb).alias("sab"),
-        F.sum((ra - rb) * (ra - rb)).alias("sdd"))
-    sums = sums.where(F.col("common") >= min_common)
+    sums = pair_sums(ratings.withColumn(rating, F.col(rating).cast("long")), user, item, rating, min_common, chunk)
     n = F.col("common")
     va = n * F.col("saa") - F.col("sa") * F.col("sa")
     vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
     cov = n * F.col("sab") - F.col("sa") * F.col("sb")
     pearson = F.when((va > 0) & (vb > 0), cov.cast("double") / F.sqrt(va.cast("double") * vb.cast("double")))
-    return sums.select("user_a", "user_b", "common", pearson.alias("pearson"),
-                       F.sqrt(F.col("sdd").cast("double")).alias("euclidean"))
+    apart = F.col("saa") + F.col("sbb") - 2 * F.col("sab")
+    return sums.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), "common", pearson.alias("pearson"),
+                       F.sqrt(apart.cast("double")).alias("euclidean"))
 
 
 def rank_popular(reviews: DataFrame, item: str, rating: str, ts: str, min_ratings: int = 5) -> DataFrame:
