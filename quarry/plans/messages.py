@@ -160,7 +160,7 @@ SEED = 42
 def classifier_input(spark: SparkSession, root: str) -> DataFrame:
     """Every message with its tokens, verb flag and hand label, if it has one."""
     return table(spark, root, "messages").select(
-        "message_id", "category", "category_confidence", tx.message_tokens("text").alias("tokens"),
+        "message_id", "text", "category", "category_confidence", tx.message_tokens("text").alias("tokens"),
         tx.starts_with_verb("text", ACTION_VERBS).cast("double").alias("verb"))
 
 
@@ -190,18 +190,32 @@ def message_features(train: DataFrame, vocab_size: int | None = None, max_df: fl
     return PipelineModel(stages=[*tfidf.stages, labels, VectorAssembler(inputCols=inputs, outputCol="features")])
 
 
-def _classify(spark: SparkSession, root: str, save: bool = False):
+def text_pipeline(classifier):
+    """Unfitted pipeline from a raw message text and its category to a prediction."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from quarry.operators.text_stages import HashedTfIdf, Terms, VerbOpener
+    return Pipeline(stages=[
+        StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
+        Terms(inputCol="text", outputCol="terms"),
+        VerbOpener(inputCol="text", outputCol="opener", verbs=list(ACTION_VERBS)),
+        HashedTfIdf(inputCol="terms", outputCol="tfidf"),
+        VectorAssembler(inputCols=["tfidf", "opener"], outputCol="features"), classifier])
+
+
+def fit_text_classifier(train: DataFrame, classifier):
+    """Fitted pipeline that takes raw ``text`` alone and adds the ``predicted`` category."""
     from pyspark.ml import PipelineModel
-    from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString
-    rows = labelled(spark, root).cache()
-    train = rows.where(F.col("split") == "train")
-    feats = message_features(train)
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=12, seed=SEED)
-    fitted = rf.fit(feats.transform(train))
-    labels = feats.stages[-2].labels
-    model = PipelineModel(stages=[*feats.stages, fitted,
-                                  IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
+    labels, *stages = text_pipeline(classifier).fit(train).stages
+    return PipelineModel(stages=[*stages, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)])
+
+
+def _classify(spark: SparkSession, root: str, save: bool = False):
+    from pyspark.ml.classification import RandomForestClassifier
+    rows = labelled(spark, root).select("message_id", "text", "category", "split").cache()
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=12, seed=SEED)
+    model = fit_text_classifier(rows.where(F.col("split") == "train"), forest)
     if save:
         from quarry.session import work_dir
         model.write().overwrite().save(f"{work_dir(spark, 'message_classifier')}/model")
@@ -225,28 +239,46 @@ def message_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return confusion_matrix(test, "category", "predicted", classes)
 
 
+def cross_validate(train: DataFrame, pipeline, grid: list, folds: int = 3) -> list[float]:
+    """Mean macro F1 on the held-out fold for each setting; the whole pipeline is fitted on the other folds."""
+    from pyspark.ml.tuning import CrossValidator
+    from quarry.operators.models import MacroF1Evaluator, unit_hash
+    rows = train.select("message_id", "text", "category", F.floor(unit_hash(F.col("message_id"), SEED + 1) * folds).cast("int").alias("fold")).cache()
+    search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), foldCol="fold",
+                            numFolds=folds, parallelism=4, seed=SEED)
+    scores = [float(m) for m in search.fit(rows).avgMetrics]
+    rows.unpersist()
+    return scores
+
+
 def message_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """3-fold cross-validated macro F1 of four forest settings (trees x minimum rows per leaf)."""
     from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-    from quarry.operators.models import MacroF1Evaluator, unit_hash
-    train = labelled(spark, root).where(F.col("split") == "train")
-    feats = message_features(train)
-    data = feats.transform(train).withColumn(
-        "fold", F.floor(unit_hash(F.col("message_id"), SEED + 1) * 3).cast("int")).cache()
+    from pyspark.ml.tuning import ParamGridBuilder
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", maxDepth=12, seed=SEED)
-    grid = (ParamGridBuilder().addGrid(rf.numTrees, [10, 50]).addGrid(rf.minInstancesPerNode, [1, 5]).build())
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), foldCol="fold",
-                        numFolds=3, parallelism=4, seed=SEED)
-    fitted = cv.fit(data)
-    rows = [(int(pm[rf.numTrees]), int(pm[rf.minInstancesPerNode]), float(m))
-            for pm, m in zip(grid, fitted.avgMetrics)]
+    grid = ParamGridBuilder().addGrid(rf.numTrees, [10, 50]).addGrid(rf.minInstancesPerNode, [1, 5]).build()
+    scores = cross_validate(labelled(spark, root).where(F.col("split") == "train"), text_pipeline(rf), grid)
+    rows = [(int(pm[rf.numTrees]), int(pm[rf.minInstancesPerNode]), f1) for pm, f1 in zip(grid, scores)]
     best = max(rows, key=lambda r: (r[2], -r[0], r[1]))
-    data.unpersist()
     return spark.createDataFrame([(t, leaf, f1, (t, leaf) == best[:2]) for t, leaf, f1 in rows],
                                  "trees int, min_leaf int, f1 double, chosen boolean")
 
 
+def message_pipeline_search(spark: SparkSession, root: str) -> DataFrame:
+    """Which text features suit a linear message classifier: 3-fold macro F1 by longest term, largest
+    share of messages with a term, and weight of the verb-opener flag."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.tuning import ParamGridBuilder
+    pipeline = text_pipeline(LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01))
+    _, terms, opener, tfidf, *_ = pipeline.getStages()
+    grid = (ParamGridBuilder().addGrid(terms.longest, [1, 2]).addGrid(tfidf.maxDf, [0.5, 1.0]).addGrid(opener.weight, [0.5, 1.0]).build())
+    scores = cross_validate(labelled(spark, root).where(F.col("split") == "train"), pipeline, grid)
+    rows = [(int(pm[terms.longest]), float(pm[tfidf.maxDf]), float(pm[opener.weight]), f1) for pm, f1 in zip(grid, scores)]
+    best = max(rows, key=lambda r: (r[3], -r[0], -r[1], -r[2]))
+    return spark.createDataFrame([(*r, r == best) for r in rows],
+                                 "longest_term int, max_df double, verb_weight double, f1 double, chosen boolean")
+
+
 def message_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian naive Bayes of category on smooth TF-IDF over the 1000-term training vocabulary."""
     from pyspark.ml.classification import NaiveBayes
