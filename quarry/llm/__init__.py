@@ -1,11 +1,12 @@
 """Operators that prepare text corpora for language-model training.
 
-Each module holds one operator on a table of documents, with the query that
-applies it to the ``documents`` table:
+Each module holds one operator, most with the query that applies it to the
+``documents`` table:
 
 * ``mixing``            repeats documents so that sources reach target sizes
 * ``decontamination``   finds and cuts passages of benchmark items
 * ``unit_dedup``        drops repeated lines or paragraphs
+* ``shared_passages``   finds long passages that earlier documents have, wherever lines break
 * ``language_model``    scores texts with a log-bilinear model
 * ``quality_rules``     picks rule cutoffs that rarely reject good documents
 * ``token_counts``      counts tokens per document in flat token files
