@@ -26,7 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     model = fit_language_model(docs)
     found = predict_language(docs.select(F.struct("*").alias("row"), "text"), model).where("lang_pred <> 'und' AND lang_score >= 0.5")
-    return found.select("row.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.select(*[F.col("lang_pred" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

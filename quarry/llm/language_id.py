@@ -159,7 +159,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     A document is held out of learning if crc32 of its id leaves 2 modulo 4.
     """
     docs = table(spark, root, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = fit_language_model(docs.where(~held_out))
     return predict_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))

@@ -225,6 +225,6 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     A document is held out of learning if crc32 of its id leaves 2 modulo 7.
     """
     docs = table(spark, root, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return score_documents(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -57,8 +57,8 @@ def repetitions(docs: DataFrame, weights: Sequence[float] | DataFrame = (3, 1, 2
     ``source_size`` and ``target`` of its source, and ``copies``.  ``weights``
     is a cycle over the sources in order, or a table (source, weight); sources
     that the table lacks are left out.  A null source is a source of its own;
-    null and empty texts have size 0 and follow their source's rate.  Rows that
-    share a ``doc_id`` (or have none) share their draw.
+    null and empty texts have size 0 and follow their source's rate.  Rows with
+    the same ``doc_id`` (or none) and text share their draw.
     """
     sized = docs.select(F.struct("*").alias("row"), F.col("source").alias("_source"),
                         word_count(F.col("text")).alias("size"))
@@ -72,11 +72,11 @@ def repetitions(docs: DataFrame, weights: Sequence[float] | DataFrame = (3, 1, 2
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     return (sized.join(targets, F.col("_source").eqNullSafe(F.col("source")))
             .select("row", "size", "source_size", "target",
-                    _copies(rate, F.col("row.doc_id"), seed).alias("copies")))
+                    _copies(rate, F.xxhash64("row.doc_id", "row.text"), seed).alias("copies")))
 
 
-def _copies(rate: Column, doc_id: Column, seed: int) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) / F.lit(float(2 ** 53))
+def _copies(rate: Column, document: Column, seed: int) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document), 11) / F.lit(float(2 ** 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
 

@@ -179,7 +179,7 @@ def hamming_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     spark, name = prints.sparkSession, prints.columns[0]
     total = prints.count()
     share = min(1.0, SAMPLE / max(total, 1))
-    chosen = F.pmod(F.xxhash64(name), F.lit(1_000_000)) < int(share * 1_000_000)
+    chosen = F.abs(F.xxhash64(name) / 2.0 ** 63) <= share
     sample = np.array([r[0] for r in prints.where(chosen).collect()], dtype=np.int64).view(np.uint64)
     tree = spark.sparkContext.broadcast(build_tree(np.sort(sample), max(8, int(SHARD * share)), radius))
 
