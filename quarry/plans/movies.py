@@ -1,7 +1,7 @@
 """Jobs over movie ratings and the movie catalogue.
 
 ``movie_ratings`` holds raw rating events: a user may rate a movie again
-later, and exact repeats (same user, movie and time) occur.  Most jobs work
+later, and exact repeats (same user, movie, rating and time) occur.  Most jobs work
 on one row per (user, movie) carrying the highest rating given.
 """
 
@@ -14,7 +14,7 @@ from quarry.operators import recommend as rc
 from quarry.session import stored
 from quarry.sources.tables import table
 
-RATING_KEY = ["user_id", "movie_id", "rating_ts"]
+RATING_KEY = ["user_id", "movie_id", "rating", "rating_ts"]
 LIKE_THRESHOLD = 7
 # Release years and genres of the filtered popularity list.
 FILTER_YEARS = [2015, 2016, 2017, 2018, 2019, 2020]
