@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rc
-from quarry.session import stored
+from quarry.session import stored, work_dir
 from quarry.sources.tables import table
 
 RATING_KEY = ["user_id", "movie_id", "rating", "rating_ts"]
@@ -439,3 +439,32 @@ WITH r AS (SELECT DISTINCT user_id, movie_id FROM movie_ratings)
 SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, COUNT(*) AS common
 FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY ALL HAVING COUNT(*) >= 3
 """
+
+
+def store_rated_movies(spark: SparkSession, root: str, buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Write ratings and catalogue as tables with equal buckets of ``movie_id``; returns both."""
+    from quarry.sources.files import write_table
+    folder = work_dir(spark, "rated_movies")
+    run = folder.rstrip("/").rsplit("-", 1)[-1]
+    tables = {"ratings": ratings(spark, root), "movies": table(spark, root, "movies")}
+    for name, rows in tables.items():
+        write_table(rows, f"{name}_{run}", "errorifexists", f"{folder}/{name}", bucket_by=["movie_id"], buckets=buckets)
+    return spark.table(f"ratings_{run}"), spark.table(f"movies_{run}")
+
+
+def rating_totals(rated: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings, raters and mean rating of each movie with its title; movies without ratings included."""
+    return (movies.join(rated, "movie_id", "left").groupBy("movie_id", "title")
+            .agg(F.count("rating").alias("n_ratings"), F.count_distinct("user_id").alias("n_users"), F.avg("rating").alias("mean_rating")))
+
+
+def stored_movie_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rating totals per movie, read from bucketed tables: repeated joins need no shuffle of the ratings."""
+    return rating_totals(*store_rated_movies(spark, root))
+
+
+STORED_MOVIE_TOTALS_SQL = """
+WITH r AS (SELECT DISTINCT user_id, movie_id, rating, rating_ts FROM movie_ratings)
+SELECT m.movie_id, m.title, COUNT(r.rating) AS n_ratings, COUNT(DISTINCT r.user_id) AS n_users, AVG(r.rating) AS mean_rating
+FROM movies m LEFT JOIN r USING (movie_id) GROUP BY ALL
+"""
