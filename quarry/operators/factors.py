@@ -8,9 +8,12 @@ numbered first; the numbering is kept with the model.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,9 +94,78 @@ def prediction_grid(predictions: DataFrame, actual: str, predicted: str, lo: int
             .groupBy(F.col(actual).alias("actual"), p.alias("predicted")).agg(F.count(F.lit(1)).alias("count")))
 
 
+#: Largest table of item factors that is sent to every task.
+ITEM_BYTES = 256 << 20
+
+
+def top_products(users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, np.ndarray], n: int,
+                 step: int = 256) -> tuple[np.ndarray, np.ndarray, int]:
+    """Per user row the ``n`` largest dot products and their item rows (-1: none), and how many products were made.
+
+    ``items`` must be ordered by length, the longest first, and ``seen`` holds
+    user and item rows to leave out, ordered by item.  No product exceeds length
+    times length, so a user is done once that cannot reach the n-th best.  Equal
+    products keep the earlier item.
+    """
+    best, place = np.full((len(users), n), -np.inf, dtype=np.float32), np.full((len(users), n), -1)
+    lengths, reach, made = np.linalg.norm(items, axis=1), np.linalg.norm(users, axis=1) * (1 + 1e-5), 0
+    edges = np.searchsorted(seen[1], np.arange(0, len(items) + step, step))
+    for block, at in enumerate(range(0, len(items), step)):
+        open_ = np.flatnonzero(reach * lengths[at] >= best[:, -1])
+        if not len(open_):
+            break
+        found = users[open_] @ items[at:at + step].T
+        made += found.size
+        gone = slice(edges[block], edges[block + 1])
+        row = np.searchsorted(open_, seen[0][gone])
+        inside = np.flatnonzero(open_[np.minimum(row, len(open_) - 1)] == seen[0][gone])
+        found[row[inside], seen[1][gone][inside] - at] = -np.inf
+        both = np.concatenate([best[open_], found], axis=1)
+        where = np.concatenate([place[open_], np.broadcast_to(np.arange(at, at + found.shape[1]), found.shape)], axis=1)
+        order = np.argsort(-both, axis=1, kind="stable")[:, :n]
+        best[open_], place[open_] = np.take_along_axis(both, order, 1), np.take_along_axis(where, order, 1)
+    return best, np.where(np.isfinite(best), place, -1), made
+
+
 def recommend_unseen(model: FactorModel, seen: DataFrame, user: str, item: str, n: int = 5) -> DataFrame:
     """For every trained user, the ``n`` highest-predicted items the user has not rated: (user, rank, item, predicted).
 
+    Items are sent to every task, longest factors first, and each user meets
+    only as many as could still be among its best.  More items than fit in
+    ``ITEM_BYTES`` are left to MLlib's blocks.
+    """
+    factors = model.als.itemFactors
+    if factors.count() * (model.als.rank * 4 + 8) > ITEM_BYTES:
+        return recommend_in_blocks(model, seen, user, item, n)
+    table = factors.toArrow().combine_chunks()
+    ids = table["id"].to_numpy()
+    items = np.array(table["features"].to_pylist(), dtype=np.float32).reshape(len(ids), model.als.rank)
+    order = np.lexsort((ids, -np.linalg.norm(items, axis=1)))
+    shared = factors.sparkSession.sparkContext.broadcast((ids[order], items[order]))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, items = shared.value
+        by_id = np.argsort(ids)
+        for batch in batches:
+            for part in (batch.slice(at, 1024) for at in range(0, len(batch), 1024)):
+                users = np.array(part["features"].to_pylist(), dtype=np.float32)
+                counts = part["seen"].value_lengths().to_numpy()
+                rows = by_id[np.searchsorted(ids, part["seen"].flatten().to_numpy(), sorter=by_id)]
+                by_item = np.argsort(rows, kind="stable")
+                best, place, _ = top_products(users, items, (np.repeat(np.arange(len(part)), counts)[by_item], rows[by_item]), n)
+                u, rank = np.nonzero(place >= 0)
+                yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(u)), pa.array(rank + 1, pa.int32()), pa.array(ids[place[u, rank]], pa.int32()),
+                                                  pa.array(best[u, rank].astype(np.float64))], names=["__u", "rank", "__i", "predicted"])
+
+    rated = (seen.join(model.users, user).join(model.items, item).groupBy(F.col("__u").alias("id")).agg(F.collect_set("__i").alias("seen")))
+    known = model.als.userFactors.join(rated, "id", "left").select("id", "features", F.coalesce("seen", F.array().cast("array<int>")).alias("seen"))
+    return (known.mapInArrow(search, "__u int, rank int, __i int, predicted double")
+            .join(model.users, "__u").join(model.items, "__i").select(user, "rank", item, "predicted"))
+
+
+def recommend_in_blocks(model: FactorModel, seen: DataFrame, user: str, item: str, n: int = 5) -> DataFrame:
+    """The same as :func:`recommend_unseen`, for any number of items.
+
     MLlib returns the top k items per user including seen ones.  Users are
     grouped by how many items they have seen, rounded up to a power of two,
     and each group asks for n + that many items; the seen ones are then
