@@ -468,3 +468,66 @@ WITH r AS (SELECT DISTINCT user_id, movie_id, rating, rating_ts FROM movie_ratin
 SELECT m.movie_id, m.title, COUNT(r.rating) AS n_ratings, COUNT(DISTINCT r.user_id) AS n_users, AVG(r.rating) AS mean_rating
 FROM movies m LEFT JOIN r USING (movie_id) GROUP BY ALL
 """
+
+
+def rating_matrix_svd(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """The strongest latent features of the user-movie rating matrix, with the weight of every user and movie.
+
+    A cell is the highest rating of a pair, 0 if there is none.  The squared
+    error of the matrix rebuilt from 1 to ``k`` features is written to a fresh
+    working folder.
+    """
+    from quarry.operators.decomposition import truncated_svd
+    found = truncated_svd(pair_ratings(spark, root), "user_id", "movie_id", "rating", k)
+    errors = [(i, found.squared_error(i)) for i in range(len(found.values) + 1)]
+    spark.createDataFrame(errors, "components int, squared_error double").coalesce(1).write.parquet(
+        f"{work_dir(spark, 'rating_matrix_svd')}/errors")
+    strength = F.array(*[F.lit(s) for s in found.values]).cast("array<double>")
+    sides = found.rows.select(F.lit("user").alias("side"), F.col("id").cast("string").alias("id"), "weights").union(
+        found.columns.select(F.lit("movie"), "id", "weights"))
+    value = F.get(strength, F.col("at"))
+    return sides.select("side", "id", F.posexplode("weights").alias("at", "weight")).select(
+        (F.col("at") + 1).alias("component"), "side", "id", "weight", value.alias("singular_value"),
+        (value * value / F.lit(found.total)).alias("explained"))
+
+
+def store_rating_history(spark: SparkSession, root: str, buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Store clean ratings with their UTC date, and the parsed catalogue, in equal buckets of ``movie_id``.
+
+    Every run writes tables of its own; the views ``rating_history`` and
+    ``movie_history`` then show the newest ones, so a second run replaces what
+    readers see and doubles nothing.
+    """
+    from quarry.functions.scalar import utc_date
+    from quarry.sources.files import write_table
+    folder = work_dir(spark, "rating_history")
+    run = folder.rstrip("/").rsplit("-", 1)[-1]
+    dated = ratings(spark, root).withColumn("rating_date", utc_date(F.col("rating_ts") * 1000))
+    for name, rows in {"rating_history": dated, "movie_history": movie_catalog_clean(spark, root)}.items():
+        write_table(rows, f"{name}_{run}", "errorifexists", f"{folder}/{name}", bucket_by=["movie_id"], buckets=buckets)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_{run}")
+    return spark.table(f"rating_history_{run}"), spark.table(f"movie_history_{run}")
+
+
+def yearly_ratings(rated: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Ratings and their mean per movie and calendar year; movies missing from the catalogue have no name."""
+    yearly = rated.groupBy("movie_id", F.year("rating_date").alias("rating_year")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+    named = catalogue.groupBy("movie_id").agg(F.min(F.struct("name", "year")).alias("film"))
+    return yearly.join(named, "movie_id", "left").select(
+        "movie_id", "rating_year", "film.name", F.col("film.year").alias("release_year"), "n_ratings", "avg_rating")
+
+
+def movie_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every movie's ratings per calendar year, read from stored tables that join without a shuffle."""
+    return yearly_ratings(*store_rating_history(spark, root))
+
+
+MOVIE_RATING_HISTORY_SQL = f"""
+WITH {_CATALOG_CTE},
+film AS (SELECT movie_id, MIN({{'name': name, 'year': year}}) AS film FROM cat GROUP BY ALL),
+r AS (SELECT DISTINCT user_id, movie_id, rating, rating_ts FROM movie_ratings)
+SELECT r.movie_id, CAST(year(make_timestamp(rating_ts * 1000000)) AS INTEGER) AS rating_year, film.film.name AS name,
+       film.film.year AS release_year, COUNT(*) AS n_ratings, AVG(rating) AS avg_rating
+FROM r LEFT JOIN film USING (movie_id) GROUP BY ALL
+"""

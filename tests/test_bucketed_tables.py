@@ -26,3 +26,12 @@ def test_join_needs_no_exchange(spark, sf001, no_broadcast):
 def test_totals(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same(movies.stored_movie_totals(spark, root), root, movies.STORED_MOVIE_TOTALS_SQL)
+
+
+def test_history_needs_no_exchange_and_runs_again(spark, sf001, no_broadcast):
+    expected = movies.ratings(spark, sf001).count()
+    for _ in range(2):
+        rated, catalogue = movies.store_rating_history(spark, sf001, buckets=4)
+        plan = movies.yearly_ratings(rated, catalogue)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert spark.table("rating_history").count() == expected
