@@ -151,6 +151,27 @@ def split_sentences(docs: DataFrame, doc: str, text: str, abbreviations: Sequenc
         doc, (F.col("pos") + 1).cast("int").alias("sentence_no"), "sentence")
 
 
+# Pieces of the Treebank word pattern.  A mark is a token of its own wherever it stands.
+_CLOSING = r"""["'”’“»›)\]}>]"""
+_MARK = rf"""["%;@#$&*?!()\[\]{{}}<>]|[,:](?![0-9])|--|\.\.+|\.(?={_CLOSING}*+\z)"""
+# What is cut off the end of a word: contracted verbs and "not", possessives, single closing quotes.
+_ENDING = "n't|'ll|'re|'ve|'[smd]|'"
+_WORD_ENDS = rf"(?=(?:{_ENDING})?(?:{_MARK}|\s|\z))"
+# In order: an opening double quote (group 1), other marks, "cannot", words up to their ending.  A cut ending is then the next word.
+TREEBANK_WORDS = rf"""(?iU)((?<![^\s(\[{{<])")|{_MARK}|can(?=not{_WORD_ENDS})|(?:(?!{_MARK})\S)+?{_WORD_ENDS}"""
+
+
+def treebank_words(sentence: str | Column) -> Column:
+    """The words and marks of one trimmed sentence by Treebank rules, in order.
+
+    Contractions, possessives and "cannot" are cut in two, punctuation stands
+    alone, and only a full stop that ends the sentence leaves its word.  Double
+    quotes become two backticks where they open and two apostrophes elsewhere.
+    """
+    found, opening = (F.regexp_extract_all(_c(sentence), F.lit(TREEBANK_WORDS), F.lit(group)) for group in (0, 1))
+    return F.zip_with(found, opening, lambda word, opens: F.when(opens != "", "``").when(word == '"', "''").otherwise(word))
+
+
 def stem_vocabulary(tokens: DataFrame, token: str = "token") -> DataFrame:
     """Add the Porter stem of each (distinct) token; Python runs once per distinct token."""
     from quarry.functions.porter import stem

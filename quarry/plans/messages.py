@@ -231,6 +231,26 @@ def message_classifier(spark: SparkSession, root: str) -> DataFrame:
     return rep.select(F.col("class").alias("category"), "support", "precision", "recall", "f1")
 
 
+def message_auto_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Label every message with a classifier that was saved whole and loaded again.
+
+    It learns from three quarters of the confidently labelled messages
+    (``role`` train; the rest are test, all further messages other) and needs
+    nothing but the raw text.
+    """
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import LogisticRegression
+    from quarry.operators.models import split_random
+    from quarry.session import work_dir
+    rows = split_random(table(spark, root, "messages"), "message_id", {"train": 0.75, "test": 0.25}, SEED)
+    sure = F.coalesce(F.col("category").isNotNull() & (F.col("category_confidence") == 1), F.lit(False))
+    rows = rows.select("message_id", "text", "category", F.when(sure, F.col("split")).otherwise("other").alias("role"))
+    path = f"{work_dir(spark, 'message_auto_labels')}/model"
+    linear = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
+    fit_text_classifier(rows.where("role = 'train'"), linear).write().save(path)
+    return PipelineModel.load(path).transform(rows.drop("category")).select("message_id", "role", "predicted")
+
+
 def message_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Actual against predicted category on test rows, every pair of classes included."""
     from quarry.operators.models import confusion_matrix

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import utc_date, utc_hour
+from quarry.operators.relational import with_scalars
 from quarry.operators.windows import actions_between_markers, event_phase
 from quarry.session import stored
 from quarry.sources.tables import table
@@ -285,3 +286,35 @@ SELECT level, auth, CAST(COUNT(*) AS BIGINT) AS events,
        CAST(COUNT(CASE WHEN page = 'NextSong' THEN 1 END) AS BIGINT) AS songs
 FROM (SELECT DISTINCT * FROM play_log) GROUP BY level, auth
 """
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each week's new listeners who play songs again in the weeks after.
+
+    Weeks begin on Monday (UTC).  Every cohort has a row for each week up to the
+    latest one in the log, also where none of its listeners came back.
+    """
+    day = utc_date("ts")
+    plays = table(spark, root, "play_log").where(_known_user() & (F.col("page") == "NextSong") & F.col("ts").isNotNull())
+    weeks = plays.select("user_id", F.next_day(F.date_sub(day, 7), "Mon").alias("week")).distinct()
+    # One row per listener, with at most as many weeks as the log spans.
+    listeners = weeks.groupBy("user_id").agg(F.min("week").alias("cohort"), F.collect_list("week").alias("weeks"))
+    active = stored(listeners.select("cohort", F.explode("weeks").alias("week")).groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active")))
+    sizes = with_scalars(active.where("week = cohort").select("cohort", F.col("active").alias("listeners")), active.agg(F.max("week").alias("last")))
+    grid = sizes.select("cohort", "listeners", F.explode(F.expr("sequence(cohort, last, interval 7 days)")).alias("week"))
+    came = F.coalesce("active", F.lit(0)).cast("long")
+    return grid.join(active, ["cohort", "week"], "left").select(
+        "cohort", (F.datediff("week", "cohort") / 7).cast("int").alias("weeks_after"), "listeners",
+        came.alias("active"), (came / F.col("listeners")).alias("share"))
+
+
+LISTENER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+           FROM play_log WHERE page = 'NextSong' AND user_id <> ''),
+c AS (SELECT user_id, MIN(week) AS cohort FROM w GROUP BY user_id),
+s AS (SELECT cohort, COUNT(*) AS listeners FROM c GROUP BY cohort),
+g AS (SELECT cohort, listeners, unnest(range(CAST((SELECT MAX(week) FROM w) - cohort AS BIGINT) // 7 + 1)) AS n FROM s)
+SELECT g.cohort, CAST(g.n AS INTEGER) AS weeks_after, g.listeners, COUNT(w.user_id) AS active, COUNT(w.user_id) / g.listeners AS share
+FROM g LEFT JOIN c ON c.cohort = g.cohort LEFT JOIN w ON w.user_id = c.user_id AND w.week = g.cohort + CAST(7 * g.n AS INTEGER)
+GROUP BY g.cohort, g.n, g.listeners
+"""

@@ -52,3 +52,13 @@ def test_saved_classifier_takes_raw_text(spark, tmp_path):
 def test_feature_search_chooses_one(spark, sf001, job):
     rows = job(spark, sf001).collect()
     assert len(rows) == 8 and [r.f1 for r in rows if r.chosen] == [max(r.f1 for r in rows)]
+
+
+def test_labels_for_every_message(spark, sf001):
+    rows = messages.message_auto_labels(spark, sf001).collect()
+    table = {r.message_id: r for r in spark.read.parquet(f"{sf001}/messages.parquet").collect()}
+    assert len(rows) == len(table) and all(r.predicted for r in rows)
+    sure = {i for i, r in table.items() if r.category and r.category_confidence == 1}
+    assert {r.message_id for r in rows if r.role != "other"} == sure
+    same_text = {}
+    assert all(same_text.setdefault(table[r.message_id].text, r.predicted) == r.predicted for r in rows)
