@@ -6,6 +6,9 @@ seeds of one kind become patterns, patterns give confidence to other tokens
 that follow them, and those tokens in turn support patterns.  Tokens after
 patterns of high confidence are reported as well.
 
+Secrets such as access keys seed patterns by their form too.  A checksum looks
+the same, so a secret is reported only where a learned pattern stands before it.
+
 Everything is DataFrame work.  Spark has no function for the offsets of all
 matches, so each text is cut at its matches: the lengths of the pieces and of
 the matches before one add up to where it starts.
@@ -16,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import saved, text_key
+from quarry.llm.common import let, saved, text_key
 from quarry.sources.tables import table
 
 #: Kinds in order of report, with the patterns of their candidates.  Look-behinds and possessive
@@ -31,6 +34,8 @@ KINDS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 #: Tokens that may be identifiers of unknown form: six or more characters with a digit or @.
 TOKEN = r"(?<![^\s=:;,\"'<>()\[\]{}|])(?=[^\s=:;,\"'<>()\[\]{}|]{6})[^\s=:;,\"'<>()\[\]{}|0-9@]*+[0-9@][^\s=:;,\"'<>()\[\]{}|]*+"
+#: Tokens that look like a secret: 32 or more letters and digits, both present.
+SECRET = r"^(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+=-]{32,}$"
 CONTEXT_CHARS = 60
 PART = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
@@ -51,12 +56,17 @@ def is_valid(kind: Column, found: Column) -> Column:
 
 
 def _cut(text: Column, kind: str, pattern: str, hint: str) -> Column:
-    """Matches as structs (kind, at, gap, found, context); ``gap`` is the length of the text since the last match."""
+    """Matches as structs (kind, at, gap, found, context); ``gap`` is the length of the text since the last match.
+
+    The context may reach back over the two matches before, which hold its last words at least.
+    """
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(gaps, found, lambda g, f: F.struct(g.alias("g"), f.alias("f")))
-    matches = F.transform(F.filter(pairs, lambda p: p["f"].isNotNull()), lambda p, i: F.struct(
+    end = lambda piece: F.coalesce(F.right(piece, F.lit(CONTEXT_CHARS)), F.lit(""))
+    before = lambda every, i: F.concat(*[end(F.get(every, i - back)[part]) for back in (2, 1) for part in "gf"])
+    matches = let(F.filter(pairs, lambda p: p["f"].isNotNull()), lambda every: F.transform(every, lambda p, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("at"), F.length(p["g"]).alias("gap"), p["f"].alias("found"),
-        F.right(p["g"], F.lit(CONTEXT_CHARS)).alias("context")))
+        end(F.when(F.length(p["g"]) < CONTEXT_CHARS, F.concat(before(every, i), p["g"])).otherwise(p["g"])).alias("context"))))
     return F.when(text.rlike(hint), matches)
 
 
@@ -77,8 +87,13 @@ def find_matches(docs: DataFrame) -> DataFrame:
 
 
 def left_context(context: Column) -> Column:
-    """The last two words before a match, in lower case with digits as 0; null if there are none."""
+    """The last two words before a match, in lower case with digits as 0; null if there are none.
+
+    Where both are mere signs, as in ``key = "``, the context begins at the last word with a letter.
+    """
     last = F.regexp_extract(F.lower(context), r"(\S+\s+)?\S+\s*$", 0)
+    last = F.when(last.rlike(r"\p{L}"), last).otherwise(F.coalesce(
+        F.nullif(F.regexp_extract(F.lower(context), r"\S*\p{L}[^\p{L}]*$", 0), F.lit("")), last))
     return F.nullif(F.regexp_replace(F.regexp_replace(last, "[0-9]", "0"), r"\s+", " "), F.lit(""))
 
 
@@ -91,7 +106,7 @@ def learn_contexts(matches: DataFrame, rounds: int = 2, min_support: int = 5, mi
     pattern needs ``min_support`` instances that already count as this kind.
     """
     edges = saved(matches.select(left_context(F.col("context")).alias("pattern"), F.lower("found").alias("instance"),
-                                 F.when(F.col("kind") != "token", F.col("kind")).alias("seed"))
+                                 F.when(F.col("kind") != "token", F.col("kind")).when(F.col("found").rlike(SECRET), "secret").alias("seed"))
                   .where("pattern IS NOT NULL").distinct(), "context-graph")
     size = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("instances")).where(F.col("instances") >= min_support)
     believed = edges.where("seed IS NOT NULL").select("pattern", "instance", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence"))
@@ -111,7 +126,7 @@ def learn_contexts(matches: DataFrame, rounds: int = 2, min_support: int = 5, mi
 
 
 def find_personal_data(docs: DataFrame, **bootstrap: float) -> DataFrame:
-    """Spans per document that has any: ``doc_id``, ``key``, ``known`` and ``learned`` (kind rank, kind, start, end).
+    """Spans per document that has any: ``doc_id``, ``key``, ``known``, ``learned`` and ``secrets`` (kind rank, kind, start, end).
 
     Offsets are code points, the end exclusive.  Learned spans never overlap
     known ones.  Null and empty texts have no spans.  Rows that repeat both
@@ -133,7 +148,8 @@ def find_personal_data(docs: DataFrame, **bootstrap: float) -> DataFrame:
     span = F.struct(rank.alias("rank"), "start", "end", "kind")
     return spans.groupBy("doc_id", "key").agg(
         F.sort_array(F.collect_list(F.when(~F.col("learned"), span))).alias("known"),
-        F.sort_array(F.collect_list(F.when(F.col("learned"), span))).alias("learned"))
+        F.sort_array(F.collect_list(F.when(F.col("learned") & (F.col("kind") != "secret"), span))).alias("learned"),
+        F.sort_array(F.collect_list(F.when(F.col("kind") == "secret", span))).alias("secrets"))
 
 
 def written(spans: Column) -> Column:
@@ -142,13 +158,15 @@ def written(spans: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and spans of personal data in every document."""
+    """Counts and spans of personal data in every document, secrets apart."""
     docs = table(spark, root, "documents")
     found = find_personal_data(docs).withColumnsRenamed({"doc_id": "_id", "key": "_key"})
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("key"))
     rows = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
     none = F.array().cast("array<struct<rank:bigint,start:bigint,end:bigint,kind:string>>")
-    rows = rows.select("doc_id", F.coalesce("known", none).alias("known"), F.coalesce("learned", none).alias("learned"))
+    rows = rows.select("doc_id", F.coalesce("known", none).alias("known"), F.coalesce("learned", none).alias("learned"),
+                       F.coalesce("secrets", none).alias("secrets"))
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return rows.select("doc_id", *map(count, KINDS), F.sha2(written(F.col("known")), 256).alias("base_sha256"),
-                       written(F.sort_array(F.concat("known", "learned"))).alias("spans"))
+                       written(F.sort_array(F.concat("known", "learned"))).alias("spans"),
+                       F.size("secrets").cast("long").alias("n_secret"), written(F.col("secrets")).alias("secrets"))

@@ -50,6 +50,25 @@ def test_contexts_lead_to_further_identifiers(spark):
     assert all(out[i].learned == [] and len(out[i].known) == 1 for i in range(40))
 
 
+def test_secrets_after_a_learned_context(spark):
+    r = random.Random(6)
+    # Made-up keys and checksums: random hexadecimal digits.
+    key = lambda: "a1" + "".join(r.choice("0123456789abcdef") for _ in range(38))
+    rows = [(i, f'{r.choice("pqrs")} {r.choice("tuvw")} api_token = "{key()}"') for i in range(20)]
+    rows += [(50, 'my api_token = "short-key-77"'), (51, f"{key()} alone"), (52, 'colour = "blue-00000077"')]
+    out = {x.doc_id: [rows_by_id[x.doc_id][s.start:s.end] for s in x.secrets] for rows_by_id in [dict(rows)]
+           for x in find_personal_data(documents(spark, rows)).collect()}
+    assert all(len(out[i]) == 1 and len(out[i][0]) == 40 for i in range(20))
+    assert out[50] == ["short-key-77"] and 51 not in out and 52 not in out
+
+
+def test_context_is_read_from_the_whole_text(spark):
+    # Made-up lines: another token stands shortly before each address.
+    rows = [(i, f"see build{i:05} id: user{i}@mail.example") for i in range(10)] + [(50, "see build00050 id: user_0050")]
+    out = {x.doc_id: x for x in find_personal_data(documents(spark, rows)).collect()}
+    assert [(s.kind, rows[10][1][s.start:s.end]) for s in out[50].learned] == [("email", "user_0050")]
+
+
 def test_odd_rows(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
     out = find_personal_data(documents(spark, [(None, "x a@b.cd"), (1, "a@b.cd"), (1, "a@b.cd"), (1, "é a@b.cd")])).collect()
