@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rc
-from quarry.operators.models import nearest_neighbors
+from quarry.operators.models import block_count, nearest_neighbors
 from quarry.operators.windows import average_rank, event_phase
 
 
@@ -126,6 +126,18 @@ def test_nearest_neighbors_blocks_match_brute_force(spark):
     assert {(r.id, r.rank): r.neighbor_id for r in got} == want
 
 
+def test_copies_of_a_vector_do_not_grow_with_the_table():
+    assert [block_count(n, 1 << 15) for n in (0, 70, 50_000, 100_000, 700_000)] == [1, 1, 13, 24, 24]
+
+
+def test_nearest_neighbors_among_equal_vectors(spark):
+    # Made-up vectors: 40 equal ones and two others.
+    df = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(40)] + [(40, [0.0, 1.0]), (41, [0.0, 0.9])], "id long, v array<double>")
+    for size in (1 << 15, 7):
+        got = {(r.id, r.rank): r.neighbor_id for r in nearest_neighbors(df, "id", "v", k=2, block_size=size).collect()}
+        assert len(got) == 84 and [got[i, r] for i in (0, 1, 5, 40, 41) for r in (1, 2)] == [1, 2, 0, 2, 0, 1, 41, 0, 40, 0]
+
+
 def test_cut_positions_match_sorting(spark):
     rng = random.Random(13)
     rows = [(rng.randint(0, 30), rng.randint(0, 5), f"k{i}") for i in range(500)]
