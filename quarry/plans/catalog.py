@@ -44,16 +44,27 @@ RECORD_KEYS = {
 }
 
 
+def row_digest(rows: DataFrame) -> F.Column:
+    """SHA-256 of all columns of a row: equal for equal rows, NULLs and text taken exactly."""
+    def part(name: str, kind: str) -> F.Column:
+        value = F.when(F.col(name) == 0, 0.0).otherwise(F.col(name)) if kind in ("float", "double") else F.col(name)
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(*[part(*c) for c in rows.dtypes]), 256))
+
+
 def repeated_record_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys on more than one row of a raw log, how many rows, and how many different ones.
 
     Equal rows are counted first, so a key that repeats often is small by the
-    time its versions are counted.
+    time its versions are counted.  A digest stands for the other columns, so
+    that only keys and digests are shuffled.
     """
     out = None
     for name, keys in RECORD_KEYS.items():
         rows = table(spark, root, name)
-        versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__times"))
+        versions = rows.groupBy(*keys, row_digest(rows).alias("__row")).agg(F.count(F.lit(1)).alias("__times"))
         found = (versions.groupBy(*keys).agg(F.sum("__times").alias("times"), F.count(F.lit(1)).alias("versions"))
                  .where("times > 1").select(F.lit(name).alias("table_name"), F.concat_ws("/", *keys).alias("record_key"), "times", "versions"))
         out = found if out is None else out.unionByName(found)
