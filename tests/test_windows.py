@@ -25,6 +25,18 @@ def test_exact_quantiles_equal_percentile(spark):
         assert np.allclose(got[g], want[g], rtol=1e-15, atol=0)
 
 
+def test_exact_quantiles_of_few_groups_are_not_found_by_one_task_each(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("b", 4.0)], "g string, x double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_quantiles(df, "x", [0.5], ["g"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and {r.g: r.quantiles for r in found.collect()} == {"a": [1.0], "b": [3.0]}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_exact_quantiles_of_a_whole_table(spark):
     df = spark.range(1001).select(F.col("id").cast("int").alias("x"))
     assert exact_quantiles(df, "x", [0.5, 0.9]).first().quantiles == [500.0, 900.0]
