@@ -138,6 +138,12 @@ def test_nearest_neighbors_among_equal_vectors(spark):
         assert len(got) == 84 and [got[i, r] for i in (0, 1, 5, 40, 41) for r in (1, 2)] == [1, 2, 0, 2, 0, 1, 41, 0, 40, 0]
 
 
+def test_similar_by_features_sorts_nothing_by_item(spark):
+    df = spark.createDataFrame([("x", ["a"]), ("y", ["a"])], "item string, features array<string>")
+    plan = rc.similar_by_features(df, "item", "features")._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(item" not in plan
+
+
 def test_cut_positions_match_sorting(spark):
     rng = random.Random(13)
     rows = [(rng.randint(0, 30), rng.randint(0, 5), f"k{i}") for i in range(500)]
