@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rc
-from quarry.operators.models import block_count, nearest_neighbors
+from quarry.operators.models import block_count, nearest_neighbors, spread
 from quarry.operators.windows import average_rank, event_phase
 
 
@@ -144,6 +144,14 @@ def test_similar_by_features_sorts_nothing_by_item(spark):
     assert "windowspecdefinition(item" not in plan
 
 
+def test_training_rows_are_spread_over_tasks(spark):
+    rows = spark.range(95).coalesce(1)
+    dealt = spread(rows, "id", per_task=10)
+    sizes = [len(p) for p in dealt.rdd.glom().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 95
+    assert spread(rows, "id").rdd.getNumPartitions() == 1
+
+
 def test_cut_positions_match_sorting(spark):
     rng = random.Random(13)
     rows = [(rng.randint(0, 30), rng.randint(0, 5), f"k{i}") for i in range(500)]
