@@ -31,6 +31,16 @@ def test_message_classifier_beats_majority(spark, sf01):
     assert cm.count() == messages.labelled(spark, sf01).select("category").distinct().count() ** 2
 
 
+def test_message_training_rows_leave_their_file(spark, tmp_path):
+    # Messages made up for the test; one file holds them all.
+    spark.range(20_000).coalesce(1).selectExpr(
+        "id AS message_id", "concat('help ', id) AS text", "'' AS original", "'direct' AS genre",
+        "'Action' AS category", "1.0D AS category_confidence").write.parquet(f"{tmp_path}/messages.parquet")
+    train = messages.labelled(spark, str(tmp_path)).where("split = 'train'")
+    sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 14_000 and max(sizes) <= 8_192
+
+
 def test_naive_bayes_beats_majority(spark, sf01):
     row = messages.message_naive_bayes(spark, sf01).first()
     test = messages.labelled(spark, sf01).where("split = 'test'")
